@@ -10,13 +10,14 @@ final aggregate; group counts are tiny, so nothing downstream is large.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sprintlake.functions.numbers import to_double
-from sprintlake.operators.aggregate import group_summary
+from sprintlake.functions.numbers import MISSING_TOKEN, is_decimal, to_double
+from sprintlake.functions.text import join_fields, trim_ctl
+from sprintlake.operators.aggregate import frequencies, group_summary
 from sprintlake.operators.stats import approx_quantiles, exact_median, join_on_keys
-from sprintlake.operators.aggregate import frequencies
+from sprintlake.plans.feeds import SKILL_POSITIONS, VALID_ROUNDS
 
 # Output columns of every round-and-position summary after its keys.
 SUMMARY_MEASURES = (
@@ -114,3 +115,94 @@ def round_position_quantiles(combined: DataFrame, relative_error: float = 0.001)
             combined, [], "40yd", [0.25, 0.5, 0.75], ["p25_40yd", "p50_40yd", "p75_40yd"], relative_error
         ),
     )
+
+
+def combined_lines(combined: DataFrame) -> DataFrame:
+    """The export text of the combined feed: fields joined by commas, unquoted, NULL as ``\\N``.
+
+    The time is written as the shortest decimal that reads back as the same
+    double, with at least one digit after the point (``4.5``, ``5.0``).
+    """
+    return combined.select(join_fields(["player", "pos", F.col("40yd"), "round"]).alias("line"))
+
+
+def preview(combined: DataFrame, n: int = 10) -> DataFrame:
+    """The first ``n`` rows by player, pos, 40yd and round, ascending with NULL first.
+
+    Text compares by code point, so upper case sorts before lower case. Spark
+    plans this as a distributed top-n: each task keeps its first ``n`` rows.
+    """
+    order = [F.col(c).asc_nulls_first() for c in ("player", "pos", "40yd", "round")]
+    return combined.orderBy(*order).limit(n)
+
+
+def round_position_by_year(cleaned_with_year: DataFrame) -> DataFrame:
+    """Per (year, round, pos) of the cleaned historical rows: the flagship measures."""
+    return group_summary(cleaned_with_year, ["year", "round", "pos"], "40yd")
+
+
+def players_by_year(cleaned_yearly: DataFrame) -> DataFrame:
+    """Per combine year and position: kept rows, timed rows and mean time."""
+    return cleaned_yearly.groupBy("combine_year", "pos").agg(
+        F.count(F.lit(1)).alias("players"),
+        F.count("40yd").alias("timed"),
+        F.avg("40yd").alias("mean_40yd"),
+    )
+
+
+def feed_overlap(historical: DataFrame, yearly: DataFrame) -> DataFrame:
+    """Player keys (trimmed name and position) present in both cleaned feeds.
+
+    Each feed is first reduced to one row per key (row count and its round
+    values), so a very common name costs one row per feed, not a product of
+    rows. ``same_round`` is true when every row of the key in both feeds
+    holds one and the same round, a NULL round being a value of its own.
+    """
+
+    def per_key(df: DataFrame, tag: str) -> DataFrame:
+        return df.groupBy(trim_ctl("player").alias("player"), trim_ctl("pos").alias("pos")).agg(
+            F.count(F.lit(1)).alias(f"{tag}_rows"),
+            F.count_if(F.col("round").isNull()).alias(f"{tag}_null_rounds"),
+            F.min("round").alias(f"{tag}_min_round"),
+            F.max("round").alias(f"{tag}_max_round"),
+        )
+
+    both = join_on_keys(per_key(historical, "hist"), per_key(yearly, "yearly"), ["player", "pos"])
+    all_null = (F.col("hist_null_rounds") == F.col("hist_rows")) & (F.col("yearly_null_rounds") == F.col("yearly_rows"))
+    one_value = (
+        (F.col("hist_null_rounds") == 0)
+        & (F.col("yearly_null_rounds") == 0)
+        & (F.col("hist_min_round") == F.col("hist_max_round"))
+        & (F.col("yearly_min_round") == F.col("yearly_max_round"))
+        & (F.col("hist_min_round") == F.col("yearly_min_round"))
+    )
+    return both.select(
+        "player", "pos", "hist_rows", "yearly_rows", (all_null | one_value).alias("same_round")
+    )
+
+
+def quarantine_reason(time_col: str = "forty_yd") -> Column:
+    """Why a cleaned row cannot be used, checked in order: ``bad_time``, ``bad_pos``, ``bad_round``.
+
+    ``bad_time``: a time that is present, not ``NA`` and not a number (empty
+    counts as bad). ``bad_pos``: not exactly QB, WR, TE or RB. ``bad_round``:
+    NULL or not exactly 1 to 7 or ``Undrafted``.
+    """
+    t = trim_ctl(time_col)
+    bad_time = F.col(time_col).isNotNull() & (t != MISSING_TOKEN) & ~F.coalesce(is_decimal(t), F.lit(False))
+    bad_pos = ~F.coalesce(F.col("pos").isin(list(SKILL_POSITIONS)), F.lit(False))
+    bad_round = ~F.coalesce(F.col("round").isin(list(VALID_ROUNDS)), F.lit(False))
+    return (
+        F.when(bad_time, F.lit("bad_time"))
+        .when(bad_pos, F.lit("bad_pos"))
+        .when(bad_round, F.lit("bad_round"))
+    )
+
+
+def cleaned_feed_quarantine(historical: DataFrame, yearly: DataFrame) -> DataFrame:
+    """Rows of either cleaned feed the analysis cannot use, as stored, with their feed and reason."""
+    cols = ["player", "pos", "forty_yd", "round"]
+    tagged = historical.select(F.lit("historical").alias("feed"), *cols).unionByName(
+        yearly.select(F.lit("yearly").alias("feed"), *cols)
+    )
+    return tagged.withColumn("reason", quarantine_reason()).filter(F.col("reason").isNotNull())

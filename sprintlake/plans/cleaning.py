@@ -19,7 +19,7 @@ from sprintlake.functions.text import trim_ctl
 from sprintlake.plans.feeds import SKILL_POSITIONS, YEARLY_TIME_MISSING
 
 
-def clean_historical(raw: DataFrame) -> DataFrame:
+def clean_historical(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Skill-position athletes of the historical feed, rows without a time kept.
 
     Keeps a row when its trimmed ``position`` is exactly QB, WR, TE or RB
@@ -27,6 +27,7 @@ def clean_historical(raw: DataFrame) -> DataFrame:
     trimmed sprint time as a double (NULL for ``NA`` or other text), and
     ``round`` is parsed from the draft field: ``Undrafted`` for ``NA``, the
     round number for a four-token value, NULL for a malformed one.
+    ``keep`` names extra input columns to carry through.
     """
     pos = trim_ctl("position")
     return raw.filter(pos.isin(list(SKILL_POSITIONS))).select(
@@ -34,6 +35,7 @@ def clean_historical(raw: DataFrame) -> DataFrame:
         pos.alias("pos"),
         to_double("sprint_40yd").alias("40yd"),
         draft_round_historical("drafted_tm_rnd_yr").alias("round"),
+        *[F.col(k) for k in keep],
     )
 
 

@@ -12,10 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sprintlake.functions.text import trim_ctl
 from sprintlake.operators.aggregate import row_count
+from sprintlake.plans import analysis, landed, profiling, yearly
 from sprintlake.plans.analysis import combine_feeds, round_position_summary, typed_feed
 from sprintlake.plans.cleaning import clean_historical, clean_yearly
-from sprintlake.plans.feeds import CLEANED_HEADER, CLEANED_SCHEMA, read_table
+from sprintlake.plans.feeds import CATEGORICAL_HEADER, CLEANED_COLUMNS, CLEANED_HEADER, CLEANED_SCHEMA, read_table
 from sprintlake.sources.files import export_lines, export_single_csv
 from sprintlake.sources.tables import create_table, create_table_as, insert_into, table_name
 from sprintlake.sources.workspace import new_database, new_run_dir
@@ -172,3 +174,241 @@ def run_load_cleaned_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
         row_count(spark.table(combined)).select(F.lit("combined").alias("feed"), "row_count"),
     ]
     return counts[0].unionByName(counts[1]).unionByName(counts[2])
+
+
+def _cleaned_feeds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, data_dir, "cleaned_hist"), read_table(spark, data_dir, "cleaned_combine")
+
+
+def _combined(spark: SparkSession, data_dir: str) -> DataFrame:
+    return combine_feeds(*_cleaned_feeds(spark, data_dir))
+
+
+def _history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "draft_history")
+
+
+def _yearly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "combine_yearly")
+
+
+def _landed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "feed_lines")
+
+
+# Profiles of the historical feed.
+
+
+def run_numeric_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean, exact median, mode and population deviation of the eleven historical measurements."""
+    return profiling.numeric_profile(_history(spark, data_dir))
+
+
+def run_numeric_profile_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The numeric profile per position code."""
+    return profiling.numeric_profile_by_position(_history(spark, data_dir))
+
+
+def run_yearly_numeric_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The profile of the yearly feed's test columns over all combine years."""
+    return profiling.yearly_numeric_profile(_yearly(spark, data_dir))
+
+
+def run_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frequency of every present value of each historical measurement."""
+    return profiling.value_counts(_history(spark, data_dir))
+
+
+def run_unpivot_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The historical measurements in long form."""
+    return profiling.unpivot_measurements(_history(spark, data_dir))
+
+
+def run_missing_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NA, empty and NULL counts of every historical column."""
+    return profiling.missing_value_report(_history(spark, data_dir))
+
+
+def run_categorical_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Project the categorical columns and team, and write them as one headed CSV file."""
+    extract = profiling.categorical_extract(_history(spark, data_dir))
+    export_single_csv(
+        extract, new_run_dir(spark, "categorical_extract") + "/categorical_extract", CATEGORICAL_HEADER
+    )
+    return extract
+
+
+def run_categorical_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the categorical extract as a table and list the distinct values of its five columns."""
+    run = Run(spark, "categorical_profile")
+    create_table_as(profiling.categorical_extract(_history(spark, data_dir)), run.table("categorical_extract"))
+    return profiling.categorical_profile(spark.table(run.table("categorical_extract")))
+
+
+def run_categorical_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frequency of every value of the categorical columns and of the team."""
+    return profiling.categorical_value_counts(_history(spark, data_dir))
+
+
+def run_draft_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct draft value split into team, round and overall pick, with its row count."""
+    return profiling.draft_parts(_history(spark, data_dir))
+
+
+def run_malformed_draft_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write historical rows with an unparseable draft field to a quarantine table and return them."""
+    run = Run(spark, "malformed_draft_rows")
+    create_table_as(profiling.malformed_draft_rows(_history(spark, data_dir)), run.table("draft_quarantine"))
+    return spark.table(run.table("draft_quarantine"))
+
+
+def run_top_schools(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten schools with most athletes, ties at the cut kept."""
+    return profiling.top_schools(_history(spark, data_dir))
+
+
+def run_school_draft_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Athletes, drafted and timed athletes and mean time per school."""
+    return profiling.school_draft_summary(_history(spark, data_dir))
+
+
+def run_fastest_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten fastest times per position, ties at the cut kept."""
+    return profiling.fastest_by_position(_history(spark, data_dir))
+
+
+def run_draft_team_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drafted athletes and mean time per team and round."""
+    return profiling.draft_team_counts(_history(spark, data_dir))
+
+
+def run_draft_status_speed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Times of drafted and undrafted athletes per position."""
+    return profiling.draft_status_speed(_history(spark, data_dir))
+
+
+def run_approx_numeric_medians(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate medians of the historical measurements."""
+    return profiling.approx_numeric_medians(_history(spark, data_dir))
+
+
+def run_approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct values of every historical column."""
+    return profiling.approx_distinct_counts(_history(spark, data_dir))
+
+
+def run_round_position_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flagship measures by draft-class year, round and position of the cleaned historical rows."""
+    raw = _history(spark, data_dir)
+    year = trim_ctl("year")
+    with_year = raw.withColumn("__year", F.when(year.rlike(r"^[+-]?[0-9]+$"), year.try_cast("int")))
+    cleaned = clean_historical(with_year, keep=("__year",)).withColumnRenamed("__year", "year")
+    return analysis.round_position_by_year(cleaned)
+
+
+# Summaries over the cleaned feeds.
+
+
+def run_round_position_by_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flagship summary per source feed."""
+    return analysis.round_position_by_feed(*_cleaned_feeds(spark, data_dir))
+
+
+def run_round_position_median(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact median time per round and position."""
+    return analysis.round_position_median(_combined(spark, data_dir))
+
+
+def run_round_position_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flagship summary with per-round subtotals and a grand total."""
+    return analysis.round_position_rollup(_combined(spark, data_dir))
+
+
+def run_approx_round_position_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate quartiles of the time per round and position."""
+    return analysis.round_position_quantiles(_combined(spark, data_dir))
+
+
+def run_preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first ten combined rows in a fixed order."""
+    return analysis.preview(_combined(spark, data_dir))
+
+
+def run_feed_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Players present in both cleaned feeds with their row counts and round agreement."""
+    return analysis.feed_overlap(*_cleaned_feeds(spark, data_dir))
+
+
+def run_cleaned_feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write unusable cleaned rows to a quarantine table, leaving the feeds unchanged, and return them."""
+    run = Run(spark, "cleaned_feed_quarantine")
+    create_table_as(analysis.cleaned_feed_quarantine(*_cleaned_feeds(spark, data_dir)), run.table("feed_quarantine"))
+    return spark.table(run.table("feed_quarantine"))
+
+
+def run_combined_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the combined feed as unquoted text part files and return the lines written."""
+    lines = analysis.combined_lines(_combined(spark, data_dir))
+    path = new_run_dir(spark, "combined_feed_lines") + "/combined_data"
+    lines.write.mode("overwrite").text(path, lineSep="\n")
+    return lines
+
+
+# The yearly feed.
+
+
+def run_yearly_players_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kept athletes and mean time per combine year and position."""
+    return analysis.players_by_year(clean_yearly(_yearly(spark, data_dir), keep=("combine_year",)))
+
+
+def run_yearly_input_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and header rows of each yearly input and of their union."""
+    return yearly.input_counts(_yearly(spark, data_dir))
+
+
+def run_yearly_feed_assembly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the yearly inputs and their union, export the union as text and merge it into one file."""
+    run = Run(spark, "yearly_feed_assembly")
+    return yearly.assemble(spark, _yearly(spark, data_dir), run.database, run.path("export"), run.path("merged"))
+
+
+# Landed files.
+
+
+def run_scan_raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed combine files as thirteen text columns, registered as a table."""
+    run = Run(spark, "scan_raw_lines")
+    create_table_as(landed.scan_raw_lines(_landed(spark, data_dir)), run.table("combine_raw"))
+    return spark.table(run.table("combine_raw"))
+
+
+def run_scan_typed_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed cleaned files bound to the typed schema, registered as a table."""
+    run = Run(spark, "scan_typed_cleaned")
+    create_table_as(landed.scan_typed_cleaned(_landed(spark, data_dir)), run.table("cleaned_typed"))
+    return spark.table(run.table("cleaned_typed"))
+
+
+def run_round_position_from_cleaned_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flagship summary over landed cleaned files read with the typed schema."""
+    return round_position_summary(landed.scan_typed_cleaned(_landed(spark, data_dir)))
+
+
+def run_clean_yearly_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean landed combine files by their own headers and write one headed CSV file."""
+    cleaned = landed.clean_yearly_lines(_landed(spark, data_dir))
+    write_cleaned_yearly(cleaned.select(*CLEANED_COLUMNS), new_run_dir(spark, "clean_yearly_files") + "/clean_yearly")
+    return cleaned
+
+
+def run_feed_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Header, blank, short, long and well-formed line counts of every landed file."""
+    return landed.feed_file_audit(_landed(spark, data_dir))
+
+
+def run_compact_feed_files(spark: SparkSession, data_dir: str, files: int = 1) -> DataFrame:
+    """Compact the landed files into ``files`` text files and return where each line went."""
+    compacted = landed.compact_lines(_landed(spark, data_dir), files)
+    landed.write_compacted(compacted, new_run_dir(spark, "compact_feed_files") + "/compacted", files)
+    return compacted

@@ -105,9 +105,7 @@ def compact_text(spark: SparkSession, source: str, target: str, files: int = 1)
     the line order within each part, and only the writing task is serial.
     Returns the merged lines.
     """
-    lines = read_lines(spark, source)
-    merged = lines.coalesce(files) if files < lines.rdd.getNumPartitions() else lines
-    merged.write.mode("errorifexists").text(target, lineSep=LINE_SEP)
+    read_lines(spark, source).coalesce(files).write.mode("errorifexists").text(target, lineSep=LINE_SEP)
     return read_lines(spark, target)
 
 
