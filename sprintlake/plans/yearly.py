@@ -45,7 +45,7 @@ def assemble(
        ``\\N``), replacing the export directory.
     4. Merge the part files into one file.
 
-    Returns the lines of the merged file.
+    Returns the exported lines, computed from the stored union.
     """
     inputs = table_name(database, "yearly_inputs")
     union = table_name(database, "yearly_union")
@@ -53,5 +53,6 @@ def assemble(
         "combine_year"
     ).saveAsTable(inputs)
     spark.table(inputs).select(*YEARLY_COLUMNS).write.format("parquet").saveAsTable(union)
-    export_lines(spark.table(union), export_dir)
-    return text_value(compact_text(spark, export_dir, merged_dir, 1))
+    lines = export_lines(spark.table(union), export_dir)
+    compact_text(spark, export_dir, merged_dir, 1)
+    return text_value(lines)

@@ -98,15 +98,24 @@ def export_single_csv(
     )
 
 
-def compact_text(spark: SparkSession, source: str, target: str, files: int = 1) -> DataFrame:
-    """Merge the part files of ``source`` into ``files`` files under ``target``.
-
-    With one file this is a concatenation: ``coalesce`` keeps part order and
-    the line order within each part, and only the writing task is serial.
-    Returns the merged lines.
+def compact_text(spark: SparkSession, source: str, target: str, files: int = 1) -> None:
+    """Concatenate the part files of ``source`` into ``files`` files under ``target``, byte for byte.
+
+    Each part is read whole (a line reader would drop a byte-order mark
+    that opens a part) and written back followed by its own final newline,
+    so the merged file holds exactly the parts' bytes. ``coalesce`` keeps
+    the scan in the writing tasks: a single output file has one writer by
+    nature. Empty parts add nothing.
     """
-    read_lines(spark, source).coalesce(files).write.mode("errorifexists").text(target, lineSep=LINE_SEP)
-    return read_lines(spark, target)
+    parts = spark.read.text(source, wholetext=True)
+    body = F.regexp_replace("value", "\\n\\z", "")
+    (
+        parts.filter(F.col("value") != "")
+        .select(body.alias("value"))
+        .coalesce(files)
+        .write.mode("errorifexists")
+        .text(target, lineSep=LINE_SEP)
+    )
 
 
 def text_value(df: DataFrame) -> DataFrame:
