@@ -2,9 +2,10 @@
 
 Readers bind every field as text or as a declared type; writers produce
 either unquoted delimited part files (``\\N`` for NULL, as warehouse exports
-do) or a single headed CSV file. Line endings are ``\\n`` on both sides, so
-a carriage return that belongs to the data is kept rather than taken for a
-line break.
+do) or a single headed CSV file. The CSV readers accept LF and CRLF
+files and a leading byte-order mark; the text reader and all writers use
+``\\n`` only, so a carriage return that belongs to the data is kept rather
+than taken for a line break.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ def scan_csv(spark: SparkSession, path: str, quote: str = "") -> DataFrame:
 
     No quote handling unless ``quote`` is given.
     """
-    df = spark.read.csv(path, header=True, quote=quote, inferSchema=False, lineSep=LINE_SEP)
+    df = spark.read.csv(path, header=True, quote=quote, inferSchema=False)
     return df.toDF(*[c.strip() for c in df.columns])
 
 
@@ -42,7 +43,6 @@ def scan_typed(spark: SparkSession, path: str, schema: str, skip_header: bool =
         quote="",
         nullValue=NULL_TOKEN,
         mode="PERMISSIVE",
-        lineSep=LINE_SEP,
         enforceSchema=True,
     )
 
@@ -50,7 +50,7 @@ def scan_typed(spark: SparkSession, path: str, schema: str, skip_header: bool =
 def scan_raw(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
     """Delimited text as all-string columns without skipping headers, so headers arrive as rows."""
     schema = ", ".join(f"`{c}` string" for c in columns)
-    return spark.read.csv(path, schema=schema, header=False, quote="", mode="PERMISSIVE", lineSep=LINE_SEP)
+    return spark.read.csv(path, schema=schema, header=False, quote="", mode="PERMISSIVE")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
