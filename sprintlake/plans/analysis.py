@@ -103,7 +103,7 @@ def round_position_median(combined: DataFrame) -> DataFrame:
     )
 
 
-def round_position_quantiles(combined: DataFrame, relative_error: float = 0.001) -> DataFrame:
+def round_position_quantiles(combined: DataFrame, relative_error: float = 0.004) -> DataFrame:
     """Approximate quartiles of the time per (round, pos) with exact row and timed counts.
 
     The rank error is at most ``relative_error`` times the group's timed count.

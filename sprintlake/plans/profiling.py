@@ -237,7 +237,7 @@ def draft_status_speed(raw: DataFrame) -> DataFrame:
     )
 
 
-def approx_numeric_medians(raw: DataFrame, relative_error: float = 0.001) -> DataFrame:
+def approx_numeric_medians(raw: DataFrame, relative_error: float = 0.002) -> DataFrame:
     """Approximate median of each historical measurement with rank error at most ``relative_error * present``.
 
     A fixed-size quantile sketch per column and task; suited to inputs too

@@ -17,7 +17,8 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "sprintlake.output.dir"
 
@@ -53,3 +54,19 @@ def new_database(spark: SparkSession, job: str, location: str) -> str:
     name = f"{job}_{uuid.uuid4().hex[:10]}"
     spark.sql(f"CREATE DATABASE `{name}` LOCATION '{location}'")
     return name
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and return a DataFrame reading it back.
+
+    This cuts the lineage: later steps that use the result several times read
+    the written copy instead of recomputing it, and a lost executor costs a
+    re-read, not a recomputation. The rows are kept in memory only while
+    they are written, so the checkpoint job does not compute them twice.
+    """
+    checkpoint_root(df.sparkSession)
+    staged = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return staged.checkpoint(eager=True)
+    finally:
+        staged.unpersist()
