@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from sprintlake.functions.text import trim_ctl
 from sprintlake.operators.aggregate import row_count
-from sprintlake.plans import analysis, landed, profiling, yearly
+from sprintlake.plans import analysis, identity, landed, profiling, yearly
 from sprintlake.plans.analysis import combine_feeds, round_position_summary, typed_feed
 from sprintlake.plans.cleaning import clean_historical, clean_yearly
 from sprintlake.plans.feeds import CATEGORICAL_HEADER, CLEANED_COLUMNS, CLEANED_HEADER, CLEANED_SCHEMA, read_table
@@ -412,3 +412,13 @@ def run_compact_feed_files(spark: SparkSession, data_dir: str, files: int = 1) -
     compacted = landed.compact_lines(_landed(spark, data_dir), files)
     landed.write_compacted(compacted, new_run_dir(spark, "compact_feed_files") + "/compacted", files)
     return compacted
+
+
+# Identities and models.
+
+
+def run_player_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records of all four feeds with the athlete identity each belongs to."""
+    return identity.resolve_identities(
+        _history(spark, data_dir), _yearly(spark, data_dir), *_cleaned_feeds(spark, data_dir)
+    )
