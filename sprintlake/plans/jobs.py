@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from sprintlake.functions.text import trim_ctl
 from sprintlake.operators.aggregate import row_count
-from sprintlake.plans import analysis, identity, landed, profiling, yearly
+from sprintlake.plans import analysis, identity, landed, model, profiling, yearly
 from sprintlake.plans.analysis import combine_feeds, round_position_summary, typed_feed
 from sprintlake.plans.cleaning import clean_historical, clean_yearly
 from sprintlake.plans.feeds import CATEGORICAL_HEADER, CLEANED_COLUMNS, CLEANED_HEADER, CLEANED_SCHEMA, read_table
@@ -422,3 +422,8 @@ def run_player_identity_resolution(spark: SparkSession, data_dir: str) -> DataFr
     return identity.resolve_identities(
         _history(spark, data_dir), _yearly(spark, data_dir), *_cleaned_feeds(spark, data_dir)
     )
+
+
+def run_draft_outcome_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the draft-outcome model on the historical feed and score every athlete."""
+    return model.draft_outcome_scores(_history(spark, data_dir))
