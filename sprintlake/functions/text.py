@@ -87,3 +87,9 @@ def join_fields(cols: Iterable[Column | str], sep: str = ",", null_token: str =
     ``concat_ws`` alone skips NULL fields, which would shift later fields left.
     """
     return F.concat_ws(sep, *[F.coalesce(col_of(c).cast("string"), F.lit(null_token)) for c in cols])
+
+
+def label_missing(c: Column | str, tokens: Iterable[str], label: str) -> Column:
+    """Replace a missing-value token (compared after trimming), or NULL, with ``label``."""
+    c = col_of(c)
+    return F.when(c.isNull() | trim_ctl(c).isin(list(tokens)), F.lit(label)).otherwise(c)

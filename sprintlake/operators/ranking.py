@@ -26,3 +26,14 @@ def top_k_with_ties(
     w = Window.partitionBy(*partition_by).orderBy(*order_by) if partition_by else Window.orderBy(*order_by)
     ranked = df.withColumn(rank_name, F.rank().over(w))
     return ranked.filter(F.col(rank_name) <= k)
+
+
+def preview(df: DataFrame, n: int = 10, order_by: Sequence[Column | str] | None = None) -> DataFrame:
+    """``n`` rows for a hand check: any ``n`` rows, or the first ``n`` in ``order_by`` order.
+
+    With an order Spark plans a distributed top-n (each task keeps its first
+    ``n`` rows); without one it stops reading once ``n`` rows are found.
+    """
+    if not order_by:
+        return df.limit(n)
+    return df.orderBy(*order_by).limit(n)

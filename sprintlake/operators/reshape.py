@@ -6,6 +6,7 @@ pushes plain column predicates down to the Parquet scan.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -71,3 +72,25 @@ def unpivot_columns(
     staged = df.select(*[col_of(i) for i in ids], *[expr.alias(name) for name, expr in columns.items()])
     id_names = [c for c in staged.columns[: len(ids)]]
     return staged.unpivot(id_names, list(columns), name_col, value_col)
+
+
+def trim_fields(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Trim spaces and control characters at both ends of the listed columns, keeping the others."""
+    wanted = set(columns)
+    return df.select(*[trim_ctl(c).alias(c) if c in wanted else quoted(c) for c in df.columns])
+
+
+def split_fields(
+    df: DataFrame, column: str, names: Sequence[str], sep: str = ",", keep_trailing_empty: bool = True
+) -> DataFrame:
+    """Split a delimited text column into named fields by position.
+
+    Missing trailing fields are NULL and extra fields are ignored. With
+    ``keep_trailing_empty`` false, empty fields at the end of the text are
+    dropped before binding, as a split that discards trailing empties does.
+    """
+    text = quoted(column)
+    if not keep_trailing_empty:
+        text = F.regexp_replace(text, f"({re.escape(sep)})+\\z", "")
+    parts = split_all(text, sep)
+    return df.select("*", *[F.get(parts, i).alias(n) for i, n in enumerate(names)])

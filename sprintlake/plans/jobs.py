@@ -18,7 +18,7 @@ from sprintlake.plans import analysis, identity, landed, model, profiling, yearl
 from sprintlake.plans.analysis import combine_feeds, round_position_summary, typed_feed
 from sprintlake.plans.cleaning import clean_historical, clean_yearly
 from sprintlake.plans.feeds import CATEGORICAL_HEADER, CLEANED_COLUMNS, CLEANED_HEADER, CLEANED_SCHEMA, read_table
-from sprintlake.sources.files import export_lines, export_single_csv
+from sprintlake.sources.files import export_directory, export_single_csv
 from sprintlake.sources.tables import create_table, create_table_as, insert_into, table_name
 from sprintlake.sources.workspace import new_database, new_run_dir
 
@@ -89,8 +89,8 @@ def summarize_and_publish(
     create_table(spark, summary_table, SUMMARY_TABLE_SCHEMA, if_not_exists=True)
     stored = spark.table(combined_table)
     insert_into(round_position_summary(stored), summary_table)
-    export_lines(spark.table(summary_table), f"{export_dir}/round_position_analysis")
-    export_lines(stored, f"{export_dir}/combined_data")
+    export_directory(spark.table(summary_table), f"{export_dir}/round_position_analysis")
+    export_directory(stored, f"{export_dir}/combined_data")
     return spark.table(summary_table)
 
 
@@ -152,7 +152,7 @@ def run_combined_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     run = Run(spark, "combined_feed")
     combined = combine_feeds(read_table(spark, data_dir, "cleaned_hist"), read_table(spark, data_dir, "cleaned_combine"))
     stored = store_combined(spark, combined, run.table("combined_data"))
-    export_lines(stored, run.path("export", "combined_data"))
+    export_directory(stored, run.path("export", "combined_data"))
     return stored
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from sprintlake.functions.text import BYTE_ORDER_MARK
 from sprintlake.plans.feeds import YEARLY_COLUMNS
-from sprintlake.sources.files import compact_text, export_lines, text_value
+from sprintlake.sources.files import compact_parts, export_directory, text_value
 from sprintlake.sources.tables import table_name
 
 
@@ -53,6 +53,6 @@ def assemble(
         "combine_year"
     ).saveAsTable(inputs)
     spark.table(inputs).select(*YEARLY_COLUMNS).write.format("parquet").saveAsTable(union)
-    lines = export_lines(spark.table(union), export_dir)
-    compact_text(spark, export_dir, merged_dir, 1)
+    lines = export_directory(spark.table(union), export_dir)
+    compact_parts(spark, export_dir, merged_dir, 1)
     return text_value(lines)

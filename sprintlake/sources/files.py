@@ -58,7 +58,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path, lineSep=LINE_SEP)
 
 
-def export_lines(df: DataFrame, path: str, columns: Sequence[str] | None = None, sep: str = ",") -> DataFrame:
+def export_directory(df: DataFrame, path: str, columns: Sequence[str] | None = None, sep: str = ",") -> DataFrame:
     """Overwrite a directory with unquoted delimited part files: no header, NULL as ``\\N``.
 
     Fields are joined as they are, so a value holding the separator is not
@@ -98,7 +98,7 @@ def export_single_csv(
     )
 
 
-def compact_text(spark: SparkSession, source: str, target: str, files: int = 1) -> None:
+def compact_parts(spark: SparkSession, source: str, target: str, files: int = 1) -> None:
     """Concatenate the part files of ``source`` into ``files`` files under ``target``, byte for byte.
 
     Each part is read whole (a line reader would drop a byte-order mark

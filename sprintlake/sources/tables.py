@@ -74,3 +74,16 @@ def create_table_as(df: DataFrame, name: str) -> None:
 def scan_table(spark: SparkSession, name: str) -> DataFrame:
     """Read a whole named table."""
     return spark.table(name)
+
+
+def load_into_table(spark: SparkSession, path: str, table: str, skip_header: bool = True) -> None:
+    """Append the rows of delimited files to a table, bound by position to the table's schema.
+
+    The source files stay where they are. Fields that do not parse as the
+    column type, ``\\N`` and empty fields become NULL.
+    """
+    from sprintlake.sources.files import scan_typed
+
+    schema = spark.table(table).schema
+    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    insert_into(scan_typed(spark, path, ddl, skip_header=skip_header), table)

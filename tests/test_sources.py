@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from sprintlake.plans import jobs, landed
 from sprintlake.plans.feeds import CLEANED_HEADER, CLEANED_SCHEMA
-from sprintlake.sources.files import compact_text, export_lines, export_single_csv, scan_csv, scan_raw, scan_typed
+from sprintlake.sources.files import compact_parts, export_directory, export_single_csv, scan_csv, scan_raw, scan_typed
 from sprintlake.sources.tables import create_table, external_table, insert_into
 
 
@@ -42,8 +42,8 @@ def test_single_csv_fails_rather_than_replace(spark, tmp_path):
 def test_export_replaces_and_external_table_reads_back(spark, tmp_path):
     df = spark.createDataFrame([("A", "QB", 4.5, None), ("B", None, None, "2")], CLEANED_SCHEMA)
     out = str(tmp_path / "export")
-    export_lines(df, out)
-    export_lines(df, out)
+    export_directory(df, out)
+    export_directory(df, out)
     text = sorted(line for f in glob.glob(out + "/part-*") for line in open(f).read().splitlines())
     assert text == ["A,QB,4.5,\\N", "B,\\N,\\N,2"]
     spark.sql("CREATE DATABASE IF NOT EXISTS src_test")
@@ -85,7 +85,7 @@ def test_merge_is_byte_exact(spark, tmp_path):
     _write(src + "/part-1.txt", second)
     _write(src + "/part-2.txt", "")
     target = str(tmp_path / "merged")
-    compact_text(spark, src, target, 1)
+    compact_parts(spark, src, target, 1)
     merged = glob.glob(target + "/part-*")
     assert len(merged) == 1
     body = open(merged[0], encoding="utf-8", newline="").read()
