@@ -22,12 +22,12 @@ from sprintlake.functions.draft import (
     is_four_token_draft,
     strip_id_suffix,
 )
-from sprintlake.functions.numbers import MISSING_TOKEN, to_double, to_double_strict
+from sprintlake.functions.numbers import MISSING_TOKEN, is_decimal, to_double, to_double_strict
 from sprintlake.functions.text import digits, field, trim_ctl
 from sprintlake.operators.aggregate import frequencies
 from sprintlake.operators.ranking import top_k_with_ties
 from sprintlake.operators.reshape import quoted, unpivot_columns
-from sprintlake.operators.stats import join_on_keys, profile_values
+from sprintlake.operators.stats import join_on_keys, profile_frequencies, text_frequencies
 from sprintlake.plans.feeds import (
     HIST_CATEGORICAL_COLUMNS,
     HIST_COLUMNS,
@@ -45,19 +45,42 @@ def hist_measurements(raw: DataFrame, ids: tuple[Column, ...] = ()) -> DataFrame
     return unpivot_columns(raw, parsed, ids=ids)
 
 
+def _strict(text: Column, column_name: Column) -> Column:
+    """Strict parse of one measurement text; the error names the column."""
+    t = trim_ctl(text)
+    return (
+        F.when(t.isNull() | (t == MISSING_TOKEN), F.lit(None).cast("double"))
+        .when(is_decimal(t), t.cast("double"))
+        .otherwise(
+            F.raise_error(F.concat(F.lit("not a number in column "), column_name, F.lit(": '"), t, F.lit("'"))).cast(
+                "double"
+            )
+        )
+    )
+
+
+def hist_frequencies(raw: DataFrame, by_position: bool = False) -> DataFrame:
+    """Frequency table of the eleven measurements, parsed strictly, optionally per trimmed position.
+
+    Texts are counted before they are parsed, so the per-row work is one
+    partial aggregate and parsing runs once per distinct text.
+    """
+    ids = [("position", trim_ctl("position"))] if by_position else []
+    return text_frequencies(raw, HIST_NUMERIC_COLUMNS, _strict, ids=ids)
+
+
 def numeric_profile(raw: DataFrame) -> DataFrame:
     """Mean, exact median, mode and population deviation of each historical measurement.
 
     Mean is 0.0 for a column with no value; median, mode and deviation are
     NULL then. Values compare as doubles, so ``5`` and ``5.0`` are one value.
     """
-    return profile_values(hist_measurements(raw), ["column_name"], present_name=None)
+    return profile_frequencies(hist_frequencies(raw), ["column_name"], present_name=None)
 
 
 def numeric_profile_by_position(raw: DataFrame) -> DataFrame:
     """The numeric profile per trimmed position code (case kept), with the count of present values."""
-    long = hist_measurements(raw, ids=(trim_ctl("position").alias("position"),))
-    return profile_values(long, ["position", "column_name"])
+    return profile_frequencies(hist_frequencies(raw, by_position=True), ["position", "column_name"])
 
 
 def yearly_numeric_profile(raw_yearly: DataFrame) -> DataFrame:
@@ -67,13 +90,13 @@ def yearly_numeric_profile(raw_yearly: DataFrame) -> DataFrame:
     number.
     """
     rows = raw_yearly.filter(~trim_ctl("pos").eqNullSafe(F.lit("Pos")))
-    long = unpivot_columns(rows, {name: to_double(name) for name in YEARLY_NUMERIC_COLUMNS})
-    return profile_values(long, ["column_name"])
+    freq = text_frequencies(rows, YEARLY_NUMERIC_COLUMNS, lambda text, _name: to_double(text))
+    return profile_frequencies(freq, ["column_name"])
 
 
 def value_counts(raw: DataFrame) -> DataFrame:
     """How many rows hold each present value of each historical measurement."""
-    return frequencies(hist_measurements(raw), ["column_name"], "value")
+    return hist_frequencies(raw).filter(F.col("value").isNotNull())
 
 
 def unpivot_measurements(raw: DataFrame) -> DataFrame:

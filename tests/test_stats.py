@@ -58,7 +58,10 @@ def test_exact_median_matches_brute_force(spark, seed):
     rows.append(("empty", None))
     df = spark.createDataFrame(rows, "g string, value double").repartition(5)
     freq = frequencies(df, ["g"], "value")
-    got = {r["g"]: r["median"] for r in exact_median(freq, ["g"], buckets=16).collect()}
+    got = {r["g"]: r["median"] for r in exact_median(freq, ["g"], buckets=16, max_group_values=None).collect()}
+    weighted = {r["g"]: r["median"] for r in exact_median(freq, ["g"]).collect()}
+    assert weighted.keys() == got.keys()
+    assert all(weighted[g] == pytest.approx(got[g]) for g in got)
     groups = {}
     for g, v in rows:
         groups.setdefault(g, [])
@@ -102,3 +105,18 @@ def test_top_k_keeps_ties_and_repeats(spark):
     assert got == [("QB", 4.5, 1), ("QB", 4.5, 1), ("WR", 4.3, 1)]
     got3 = top_k_with_ties(df, [F.col("t").asc()], 3, partition_by=["position"]).filter("position = 'QB'").count()
     assert got3 == 3
+
+
+def test_profile_fails_on_text_that_is_not_a_number(spark):
+    from sprintlake.plans import profiling
+    from sprintlake.plans.feeds import HIST_COLUMNS
+
+    # Invented row whose age reads 'fast', which the strict profile must reject.
+    good = tuple("NA" if c != "age" else "21.5" for c in HIST_COLUMNS)
+    bad = tuple("NA" if c != "age" else "fast" for c in HIST_COLUMNS)
+    raw = spark.createDataFrame([good, bad], ", ".join(f"{c} string" for c in HIST_COLUMNS))
+    with pytest.raises(Exception, match="not a number in column age"):
+        profiling.numeric_profile(raw).collect()
+    ok = spark.createDataFrame([good, good], ", ".join(f"{c} string" for c in HIST_COLUMNS))
+    rows = {r["column_name"]: r for r in profiling.numeric_profile(ok).collect()}
+    assert rows["age"]["mean"] == 21.5 and rows["bmi"]["mean"] == 0.0 and rows["bmi"]["median"] is None
