@@ -47,6 +47,48 @@ def test_draft_field_parsers(spark):
 
 
 def test_round_number_of_supplemental_pick_is_null(spark):
+    df = spark.createDataFrame([("Gulls / supp / 5th pick / 2011",), ("Gulls / 4th / 100th pick / 2011",)], "d string")
+    assert [r[0] for r in df.select(draft_round_number("d")).collect()] == [None, 4]
+
+
+@pytest.mark.parametrize(
+    "value, expected",
+    [
+        ("Ana Reed\\ReedAn00", "Ana Reed"),
+        ("Ana Reed \\ x", "Ana Reed"),
+        ("Ana Reed", "Ana Reed"),
+        ("Ana Reed\\", "Ana Reed"),
+        ("A\\B\\id", "A"),
+        ("  José Núñez\\NuneJo01\t", "José Núñez"),
+        ("", ""),
+    ],
+)
+def test_strip_id_suffix(spark, value, expected):
+    df = spark.createDataFrame([(value,)], "p string")
+    assert df.select(strip_id_suffix("p")).first()[0] == expected
+
+
+def test_trim_removes_control_characters_only(spark):
+    df = spark.createDataFrame([("\t WR \r",), ("\x01QB\x00",), (" TE",), (None,), ("W R",)], "s string")
+    assert [r[0] for r in df.select(trim_ctl("s")).collect()] == ["WR", "QB", "TE", None, "W R"]
+
+
+def test_lenient_double(spark):
+    values = ["4.52", " 4.5 ", "5", ".5", "-1.", "NA", "", "4.6o", "4.5s", "1e3", "NaN", "Infinity", "4.5d", None]
+    df = spark.createDataFrame([(v,) for v in values], "s string")
+    got = [r[0] for r in df.select(to_double("s")).collect()]
+    assert got == [4.52, 4.5, 5.0, 0.5, -1.0, None, None, None, None, None, None, None, None, None]
+
+
+def test_strict_double_fails_on_text(spark):
+    ok = spark.createDataFrame([("NA",), (" 4.5",)], "s string")
+    assert [r[0] for r in ok.select(to_double_strict("s", "s")).collect()] == [None, 4.5]
+    bad = spark.createDataFrame([("NA",), ("fast",)], "s string")
+    with pytest.raises(Exception, match="not a number in column s"):
+        bad.select(to_double_strict("s", "s")).collect()
+
+
+def test_line_artifacts(spark):
     df = spark.createDataFrame([("\ufeffPlayer,Pos\r",), ("a\r\r",), ("b",)], "s string")
     got = [r[0] for r in df.select(strip_cr(strip_bom("s"))).collect()]
     assert got == ["Player,Pos", "a\r", "b"]

@@ -6,7 +6,6 @@ import glob
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from sprintlake.plans import jobs, landed
 from sprintlake.plans.feeds import CLEANED_HEADER, CLEANED_SCHEMA
