@@ -206,3 +206,29 @@ def cleaned_feed_quarantine(historical: DataFrame, yearly: DataFrame) -> DataFra
         yearly.select(F.lit("yearly").alias("feed"), *cols)
     )
     return tagged.withColumn("reason", quarantine_reason()).filter(F.col("reason").isNotNull())
+
+
+def feed_time_agreement(historical: DataFrame, yearly: DataFrame, tolerance: float = 0.005) -> DataFrame:
+    """How far the two cleaned feeds disagree on 40-yard times, per position.
+
+    A player key is the trimmed name and position. Each feed is reduced to
+    one row per key (its mean time over timed rows) before the join, so a
+    common name costs one row per feed. For keys timed in both feeds:
+    ``players`` keys, ``mean_abs_diff`` and ``max_abs_diff`` of the two
+    feeds' mean times, and ``share_equal`` the share of keys whose means
+    differ by less than ``tolerance`` seconds.
+    """
+
+    def per_key(df: DataFrame, name: str) -> DataFrame:
+        typed = df.select(trim_ctl("player").alias("player"), trim_ctl("pos").alias("pos"), to_double("forty_yd").alias("t"))
+        return typed.groupBy("player", "pos").agg(F.avg("t").alias(name))
+
+    both = join_on_keys(per_key(historical, "hist_mean"), per_key(yearly, "yearly_mean"), ["player", "pos"])
+    diff = F.abs(F.col("hist_mean") - F.col("yearly_mean"))
+    timed = both.filter(F.col("hist_mean").isNotNull() & F.col("yearly_mean").isNotNull()).withColumn("diff", diff)
+    return timed.groupBy("pos").agg(
+        F.count(F.lit(1)).alias("players"),
+        F.avg("diff").alias("mean_abs_diff"),
+        F.max("diff").alias("max_abs_diff"),
+        F.avg((F.col("diff") < tolerance).cast("double")).alias("share_equal"),
+    )

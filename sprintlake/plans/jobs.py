@@ -427,3 +427,16 @@ def run_player_identity_resolution(spark: SparkSession, data_dir: str) -> DataFr
 def run_draft_outcome_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the draft-outcome model on the historical feed and score every athlete."""
     return model.draft_outcome_scores(_history(spark, data_dir))
+
+
+# Checks of the feeds' consistency.
+
+
+def run_feed_time_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per position, how far the two cleaned feeds' times disagree for players present in both."""
+    return analysis.feed_time_agreement(*_cleaned_feeds(spark, data_dir))
+
+
+def run_position_code_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored spellings of each historical position code."""
+    return profiling.position_code_variants(_history(spark, data_dir))

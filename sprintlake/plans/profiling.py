@@ -311,4 +311,17 @@ def approx_distinct_counts(raw: DataFrame, columns: tuple[str, ...] = HIST_COLUM
         .otherwise(F.col("estimate"))
         .cast("bigint")
         .alias("approx_distinct"),
-    )
\ No newline at end of file
+    )
+
+def position_code_variants(raw: DataFrame) -> DataFrame:
+    """Every stored spelling of each position code, with its rows.
+
+    ``position_code`` is the trimmed, upper-cased position; ``variant`` the
+    position exactly as stored (padding and case kept); ``variants`` how many
+    spellings the code has. Codes with more than one spelling are the ones a
+    case-sensitive cleaner would split or drop.
+    """
+    counted = raw.groupBy(F.col("position").alias("variant")).agg(F.count(F.lit(1)).alias("rows"))
+    coded = counted.withColumn("position_code", F.upper(trim_ctl("variant")))
+    spellings = coded.groupBy("position_code").agg(F.count(F.lit(1)).alias("variants"))
+    return join_on_keys(coded, spellings, ["position_code"]).select("position_code", "variant", "rows", "variants")
