@@ -34,7 +34,7 @@ from sprintlake.sources.lines import FILE, LINE, LINE_NO
 YEARLY_UPLOAD_SCHEMA = (
     "player string, pos string, school string, college string, ht string, wt string, forty_yd string, "
     "vertical string, bench string, broad_jump string, three_cone string, shuttle string, "
-    "drafted_tm_rnd_yr string, combine_year int, loaded_at timestamp"
+    "drafted_tm_rnd_yr string, combine_year int, loaded_at timestamp_ntz"
 )
 
 
