@@ -21,7 +21,7 @@ def row_count(df: DataFrame, name: str = "row_count") -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias(name))
 
 
-def count_rows(df: DataFrame, keys: Sequence[Column | str], name: str = "rows") -> DataFrame:
+def group_count(df: DataFrame, keys: Sequence[Column | str], name: str = "rows") -> DataFrame:
     """Rows per group, NULL keys forming their own group."""
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
 

@@ -111,9 +111,7 @@ def round_position_quantiles(combined: DataFrame, relative_error: float = 0.004)
     return combined.groupBy("round", "pos").agg(
         F.count(F.lit(1)).alias("players"),
         F.count("40yd").alias("timed"),
-        *approx_quantiles(
-            combined, [], "40yd", [0.25, 0.5, 0.75], ["p25_40yd", "p50_40yd", "p75_40yd"], relative_error
-        ),
+        *approx_quantiles("40yd", [0.25, 0.5, 0.75], ["p25_40yd", "p50_40yd", "p75_40yd"], relative_error),
     )
 
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sprintlake.functions.text import label_missing
-from sprintlake.operators.aggregate import count_rows, distinct_values, row_count
+from sprintlake.operators.aggregate import group_count, distinct_values, row_count
 from sprintlake.operators.ranking import preview
 from sprintlake.operators.reshape import (
     conform_columns,
@@ -63,7 +63,7 @@ def test_unpivot_keeps_nulls(spark):
 
 def test_counts_and_distinct(spark, feed):
     assert row_count(feed).first()[0] == 5
-    assert {r.pos: r.rows for r in count_rows(feed, ["pos"]).collect()}["TE"] == 1
+    assert {r.pos: r.rows for r in group_count(feed, ["pos"]).collect()}["TE"] == 1
     d = distinct_values(feed, ["pos", "t"]).collect()
     assert len(d) == 10 and ("t", None) in {(r.column_name, r.value) for r in d}
 
