@@ -5,7 +5,8 @@ to 7) answers both questions: the probability of being drafted is one minus
 the probability of the undrafted outcome, and the predicted outcome is the
 round. Training is Spark ML: missing measurements are filled with the training
 rows' median (one distributed quantile-sketch aggregate; 0 for a column
-with no value at all) and flagged, the position is one-hot encoded, and the
+with no value at all) and flagged, each test is also compared with the
+median of the athlete's position, the position is one-hot encoded, and the
 optimizer aggregates gradients across partitions, so the fit scales with
 the table.
 
@@ -41,6 +42,19 @@ FEATURES = (
     "bmi",
 )
 
+# Test results also measured against the median of the athlete's position,
+# since a good time for a lineman is a poor one for a receiver.
+RELATIVE_FEATURES = (
+    "sprint_40yd",
+    "weight",
+    "height",
+    "vertical_jump",
+    "broad_jump",
+    "bench_press_reps",
+    "agility_3cone",
+    "shuttle",
+)
+
 # One row in this many is held out for evaluation.
 HOLDOUT_EVERY = 5
 
@@ -73,7 +87,8 @@ def model_frame(raw: DataFrame) -> DataFrame:
 def outcome_pipeline(reg_param: float = 0.001, max_iter: int = 50) -> Pipeline:
     """Encoding, feature assembly and the multinomial model as one Spark ML pipeline.
 
-    Expects the ``<feature>_imputed`` columns made by ``fill_missing``.
+    Expects the ``<feature>_imputed`` and ``<feature>_vs_position`` columns
+    made by ``fill_missing`` and ``add_position_relative``.
     """
     imputed = [f"{c}_imputed" for c in FEATURES]
     return Pipeline(
@@ -81,7 +96,12 @@ def outcome_pipeline(reg_param: float = 0.001, max_iter: int = 50) -> Pipeline:
             StringIndexer(inputCol="position_code", outputCol="position_index", handleInvalid="keep"),
             OneHotEncoder(inputCols=["position_index"], outputCols=["position_vector"], handleInvalid="keep"),
             VectorAssembler(
-                inputCols=[*imputed, *[f"{c}_missing" for c in FEATURES], "position_vector"],
+                inputCols=[
+                    *imputed,
+                    *[f"{c}_missing" for c in FEATURES],
+                    *[f"{c}_vs_position" for c in RELATIVE_FEATURES],
+                    "position_vector",
+                ],
                 outputCol="features",
             ),
             LogisticRegression(
@@ -116,6 +136,25 @@ def fill_missing(frame: DataFrame, reference: DataFrame) -> DataFrame:
     )
 
 
+def add_position_relative(frame: DataFrame, reference: DataFrame) -> DataFrame:
+    """Add ``<feature>_vs_position``: the value minus the median of its position in ``reference``.
+
+    The medians are one aggregate per position code (a few dozen rows),
+    joined back on the code; a missing value or an unseen position gives 0.
+    """
+    medians = reference.groupBy("position_code").agg(
+        *[F.percentile_approx(c, 0.5, 1000).alias(f"{c}_position_median") for c in RELATIVE_FEATURES]
+    )
+    joined = frame.join(medians, "position_code", "left")
+    return joined.select(
+        *frame.columns,
+        *[
+            F.coalesce(F.col(c) - F.col(f"{c}_position_median"), F.lit(0.0)).alias(f"{c}_vs_position")
+            for c in RELATIVE_FEATURES
+        ],
+    )
+
+
 def fit_outcome_model(frame: DataFrame) -> PipelineModel:
     """Fit the pipeline on the training rows that have a known outcome (``frame`` already filled)."""
     return outcome_pipeline().fit(training_rows(frame))
@@ -146,5 +185,6 @@ def score_athletes(model: PipelineModel, frame: DataFrame) -> DataFrame:
 def draft_outcome_scores(raw: DataFrame) -> DataFrame:
     """Fit on the training rows of the historical feed and score every row."""
     frame = model_frame(raw)
-    filled = fill_missing(frame, training_rows(frame))
-    return score_athletes(fit_outcome_model(filled), filled)
+    train = training_rows(frame)
+    prepared = add_position_relative(fill_missing(frame, train), train)
+    return score_athletes(fit_outcome_model(prepared), prepared)

@@ -51,4 +51,4 @@ def test_beats_majority_baseline_on_feed(spark, data_root):
     result = _held_out(scored)
     baseline = max(result["drafted_rate"], 1 - result["drafted_rate"])
     assert result["rows"] > 1000
-    assert result["accuracy"] > baseline + 0.02
+    assert result["accuracy"] > baseline + 0.05
