@@ -49,9 +49,9 @@ def write_cleaned_historical(cleaned: DataFrame, path: str) -> None:
     export_single_csv(cleaned, path, CLEANED_HEADER, mode="errorifexists", null_value="NA")
 
 
-def write_cleaned_yearly(cleaned: DataFrame, path: str) -> None:
-    """Write the cleaned yearly rows as one headed CSV file, replacing an earlier one."""
-    export_single_csv(cleaned, path, CLEANED_HEADER, mode="overwrite", null_value="NA")
+def write_cleaned_yearly(cleaned: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write the cleaned yearly rows as one headed CSV file; ``mode='overwrite'`` replaces an earlier one."""
+    export_single_csv(cleaned, path, CLEANED_HEADER, mode=mode, null_value="NA")
 
 
 def run_clean_historical(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +64,7 @@ def run_clean_historical(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_clean_yearly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the yearly feed of all combine years and write it as ``clean_yearly`` CSV."""
     cleaned = clean_yearly(read_table(spark, data_dir, "combine_yearly"))
-    write_cleaned_yearly(cleaned, new_run_dir(spark, "clean_yearly") + "/clean_yearly")
+    write_cleaned_yearly(cleaned, new_run_dir(spark, "clean_yearly") + "/clean_yearly", mode="overwrite")
     return cleaned
 
 
@@ -84,13 +84,14 @@ def summarize_and_publish(
     """Append the round-and-position summary of a stored combined feed and export both tables.
 
     The summary table is created (INT counts) if missing and always
-    appended to, never replaced; the two exports replace their directories.
+    appended to, never replaced; the two exports replace their directories,
+    which must belong to the caller's run.
     """
     create_table(spark, summary_table, SUMMARY_TABLE_SCHEMA, if_not_exists=True)
     stored = spark.table(combined_table)
     insert_into(round_position_summary(stored), summary_table)
-    export_directory(spark.table(summary_table), f"{export_dir}/round_position_analysis")
-    export_directory(stored, f"{export_dir}/combined_data")
+    export_directory(spark.table(summary_table), f"{export_dir}/round_position_analysis", mode="overwrite")
+    export_directory(stored, f"{export_dir}/combined_data", mode="overwrite")
     return spark.table(summary_table)
 
 
@@ -139,7 +140,7 @@ def run_round_position_from_raw(spark: SparkSession, data_dir: str) -> DataFrame
     hist = clean_historical(read_table(spark, data_dir, "draft_history"))
     yearly = clean_yearly(read_table(spark, data_dir, "combine_yearly"))
     write_cleaned_historical(hist, run.path("clean_historical"))
-    write_cleaned_yearly(yearly, run.path("clean_yearly"))
+    write_cleaned_yearly(yearly, run.path("clean_yearly"), mode="overwrite")
     stored = store_combined(spark, hist.unionByName(yearly), run.table("combined_data"))
     summary_table = run.table("round_position_analysis")
     create_table(spark, summary_table, SUMMARY_TABLE_SCHEMA, if_not_exists=True)
@@ -152,7 +153,7 @@ def run_combined_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     run = Run(spark, "combined_feed")
     combined = combine_feeds(read_table(spark, data_dir, "cleaned_hist"), read_table(spark, data_dir, "cleaned_combine"))
     stored = store_combined(spark, combined, run.table("combined_data"))
-    export_directory(stored, run.path("export", "combined_data"))
+    export_directory(stored, run.path("export", "combined_data"), mode="overwrite")
     return stored
 
 
@@ -348,10 +349,10 @@ def run_cleaned_feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame
 
 def run_combined_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the combined feed as unquoted text part files and return the lines written."""
-    lines = analysis.combined_lines(_combined(spark, data_dir))
+    combined = _combined(spark, data_dir)
     path = new_run_dir(spark, "combined_feed_lines") + "/combined_data"
-    lines.write.mode("overwrite").text(path, lineSep="\n")
-    return lines
+    export_directory(combined, path, mode="overwrite")
+    return analysis.combined_lines(combined)
 
 
 # The yearly feed.
@@ -370,7 +371,9 @@ def run_yearly_input_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_yearly_feed_assembly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the yearly inputs and their union, export the union as text and merge it into one file."""
     run = Run(spark, "yearly_feed_assembly")
-    return yearly.assemble(spark, _yearly(spark, data_dir), run.database, run.path("export"), run.path("merged"))
+    return yearly.assemble(
+        spark, _yearly(spark, data_dir), run.database, run.path("export"), run.path("merged"), mode="overwrite"
+    )
 
 
 # Landed files.
@@ -398,7 +401,9 @@ def run_round_position_from_cleaned_files(spark: SparkSession, data_dir: str) ->
 def run_clean_yearly_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean landed combine files by their own headers and write one headed CSV file."""
     cleaned = landed.clean_yearly_lines(_landed(spark, data_dir))
-    write_cleaned_yearly(cleaned.select(*CLEANED_COLUMNS), new_run_dir(spark, "clean_yearly_files") + "/clean_yearly")
+    write_cleaned_yearly(
+        cleaned.select(*CLEANED_COLUMNS), new_run_dir(spark, "clean_yearly_files") + "/clean_yearly", mode="overwrite"
+    )
     return cleaned
 
 

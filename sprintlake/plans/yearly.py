@@ -34,7 +34,12 @@ def input_counts(raw_yearly: DataFrame) -> DataFrame:
 
 
 def assemble(
-    spark: SparkSession, raw_yearly: DataFrame, database: str, export_dir: str, merged_dir: str
+    spark: SparkSession,
+    raw_yearly: DataFrame,
+    database: str,
+    export_dir: str,
+    merged_dir: str,
+    mode: str = "errorifexists",
 ) -> DataFrame:
     """Union the yearly inputs into one delimited file for the yearly cleaner.
 
@@ -42,7 +47,8 @@ def assemble(
        each yearly input is a partition (and can be read alone by pruning).
     2. Store their union, the thirteen fields with no year column, as a table.
     3. Export the union as unquoted comma-delimited part files (NULL as
-       ``\\N``), replacing the export directory.
+       ``\\N``); with ``mode='overwrite'`` an export directory the caller owns
+       is replaced, by default an existing one makes the job fail.
     4. Merge the part files into one file.
 
     Returns the exported lines, computed from the stored union.
@@ -53,6 +59,6 @@ def assemble(
         "combine_year"
     ).saveAsTable(inputs)
     spark.table(inputs).select(*YEARLY_COLUMNS).write.format("parquet").saveAsTable(union)
-    lines = export_directory(spark.table(union), export_dir)
+    lines = export_directory(spark.table(union), export_dir, mode=mode)
     compact_parts(spark, export_dir, merged_dir, 1)
     return text_value(lines)

@@ -58,15 +58,23 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path, lineSep=LINE_SEP)
 
 
-def export_directory(df: DataFrame, path: str, columns: Sequence[str] | None = None, sep: str = ",") -> DataFrame:
-    """Overwrite a directory with unquoted delimited part files: no header, NULL as ``\\N``.
+def export_directory(
+    df: DataFrame,
+    path: str,
+    columns: Sequence[str] | None = None,
+    sep: str = ",",
+    mode: str = "errorifexists",
+) -> DataFrame:
+    """Write a directory of unquoted delimited part files: no header, NULL as ``\\N``.
 
     Fields are joined as they are, so a value holding the separator is not
-    quoted; each task writes its own part file. Returns the lines written.
+    quoted; each task writes its own part file. By default an existing
+    directory makes the write fail; ``mode='overwrite'`` replaces it, for
+    callers that own the directory. Returns the lines written.
     """
     cols = list(columns) if columns is not None else df.columns
     lines = df.select(join_fields([quoted(c) for c in cols], sep).alias("value"))
-    lines.write.mode("overwrite").text(path, lineSep=LINE_SEP)
+    lines.write.mode(mode).text(path, lineSep=LINE_SEP)
     return lines
 
 

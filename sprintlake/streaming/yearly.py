@@ -10,8 +10,8 @@ is exactly-once across stops and restarts:
   and its partial files are never read;
 * the round-and-position summary is a streaming aggregate whose running
   totals live in the checkpoint's state store; each batch publishes the
-  whole (small) summary by overwriting it, so replaying a batch rewrites
-  the same rows;
+  whole (small) summary into its own ``batch_id=n`` folder, so replaying a
+  batch rewrites the same rows and readers take the latest batch;
 * the per-file cleaner writes each batch to a folder named by its batch id,
   replacing that folder, so a replayed batch replaces its own output.
 
@@ -89,14 +89,15 @@ def start_yearly_round_position(
     """Keep the round-and-position summary of the cleaned yearly feed up to date as uploads land.
 
     The running count, sums and extremes per group are the aggregation state
-    kept in the checkpoint; after each batch the complete summary replaces
-    the one published in ``summary_dir``.
+    kept in the checkpoint; after each batch the complete summary is written
+    to ``summary_dir/batch_id=<n>``. ``read_published_summary`` returns the
+    latest one.
     """
     cleaned = clean_yearly_uploads(yearly_uploads(spark, landing_dir, files_per_batch))
     summary = group_summary(cleaned, ["round", "pos"], "40yd")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(summary_dir)
+        batch.write.mode("overwrite").parquet(f"{summary_dir}/batch_id={batch_id}")
 
     writer = (
         summary.writeStream.outputMode("complete")
@@ -106,6 +107,13 @@ def start_yearly_round_position(
     return _trigger(writer, trigger).start()
 
 
+def read_published_summary(spark: SparkSession, summary_dir: str) -> DataFrame:
+    """The summary published by the latest batch of ``start_yearly_round_position``."""
+    published = spark.read.parquet(summary_dir)
+    latest = published.select(F.max("batch_id")).scalar()
+    return published.filter(F.col("batch_id") == latest).drop("batch_id")
+
+
 def whole_files_to_lines(files: DataFrame, name_col: str = FILE, text_col: str = "value") -> DataFrame:
     """Turn whole-file text rows into a line table ``(file_name, line_no, line, arrived_at)``.
 

@@ -42,7 +42,9 @@ def test_export_replaces_and_external_table_reads_back(spark, tmp_path):
     df = spark.createDataFrame([("A", "QB", 4.5, None), ("B", None, None, "2")], CLEANED_SCHEMA)
     out = str(tmp_path / "export")
     export_directory(df, out)
-    export_directory(df, out)
+    with pytest.raises(Exception):
+        export_directory(df, out)
+    export_directory(df, out, mode="overwrite")
     text = sorted(line for f in glob.glob(out + "/part-*") for line in open(f).read().splitlines())
     assert text == ["A,QB,4.5,\\N", "B,\\N,\\N,2"]
     spark.sql("CREATE DATABASE IF NOT EXISTS src_test")

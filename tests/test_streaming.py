@@ -68,7 +68,7 @@ def test_summary_stream_matches_batch_summary(spark, tmp_path):
         F.count(F.lit(1)), F.avg("40yd"), F.stddev_pop("40yd"), F.min("40yd"), F.max("40yd"),
         F.count_if(F.col("40yd").isNull()),
     )
-    assert_same_rows(spark.read.parquet(summary).collect(), expected.collect())
+    assert_same_rows(yearly.read_published_summary(spark, summary).collect(), expected.collect())
 
 
 def test_file_stream_cleans_each_file_by_its_own_header(spark, tmp_path):
