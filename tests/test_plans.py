@@ -26,7 +26,8 @@ def test_cleaners_are_one_stage_without_shuffle(spark, data_root):
     root = os.path.join(data_root, "sf0.01")
     hist = cleaning.clean_historical(read_table(spark, root, "draft_history"))
     yearly = cleaning.clean_yearly(read_table(spark, root, "combine_yearly"))
-    for df in (hist, yearly):
+    extract = profiling.categorical_extract(read_table(spark, root, "draft_history"))
+    for df in (hist, yearly, extract):
         plan = _plan(df)
         _no_python(plan)
         assert _exchanges(plan) == 0
