@@ -33,9 +33,13 @@ def trim_ctl(c: Column | str) -> Column:
     """Trim spaces, tabs, CR and other control characters at both ends.
 
     Plain ``trim`` removes only spaces, which leaves the tabs and carriage
-    returns found in hand-edited feeds.
+    returns found in hand-edited feeds. Most values need no trimming, so the
+    set-based trim runs only when the first or last character is one of the
+    trimmed ones.
     """
-    return F.trim(col_of(c), F.lit(CONTROL_AND_SPACE))
+    c = col_of(c)
+    padded = (F.ascii(c) <= 0x20) | (F.ascii(F.substring(c, -1, 1)) <= 0x20)
+    return F.when(padded, F.trim(c, F.lit(CONTROL_AND_SPACE))).otherwise(c)
 
 
 def strip_bom(c: Column | str) -> Column:

@@ -59,14 +59,14 @@ def _strict(text: Column, column_name: Column) -> Column:
     )
 
 
-def hist_frequencies(raw: DataFrame, by_position: bool = False) -> DataFrame:
+def hist_frequencies(raw: DataFrame, by_position: bool = False, drop_missing: bool = False) -> DataFrame:
     """Frequency table of the eleven measurements, parsed strictly, optionally per trimmed position.
 
     Texts are counted before they are parsed, so the per-row work is one
     partial aggregate and parsing runs once per distinct text.
     """
     ids = [("position", trim_ctl("position"))] if by_position else []
-    return text_frequencies(raw, HIST_NUMERIC_COLUMNS, _strict, ids=ids)
+    return text_frequencies(raw, HIST_NUMERIC_COLUMNS, _strict, ids=ids, drop_missing=drop_missing)
 
 
 def numeric_profile(raw: DataFrame) -> DataFrame:
@@ -96,7 +96,7 @@ def yearly_numeric_profile(raw_yearly: DataFrame) -> DataFrame:
 
 def value_counts(raw: DataFrame) -> DataFrame:
     """How many rows hold each present value of each historical measurement."""
-    return hist_frequencies(raw).filter(F.col("value").isNotNull())
+    return hist_frequencies(raw, drop_missing=True)
 
 
 def unpivot_measurements(raw: DataFrame) -> DataFrame:
@@ -279,7 +279,8 @@ def approx_distinct_counts(raw: DataFrame, columns: tuple[str, ...] = HIST_COLUM
     One pass builds an HLL sketch per column (``lgConfigK`` 14, relative
     standard error about 0.8%), a fixed few kilobytes per column and task.
     The estimates (one number per column) then decide which columns are small
-    enough to count exactly: only those are reshaped and deduplicated, so
+    enough to count exactly: only those are reshaped and deduplicated (raw
+    texts first, then trimmed, so trimming runs once per distinct text), so
     columns with few values get exact answers while a near-unique column is
     never shuffled. NULLs are not counted.
     """
@@ -296,9 +297,9 @@ def approx_distinct_counts(raw: DataFrame, columns: tuple[str, ...] = HIST_COLUM
     small = [name for name in columns if sketch[name] <= exact_below]
     if not small:
         return estimates.select("column_name", "row_count", F.col("estimate").alias("approx_distinct"))
+    raw_texts = unpivot_columns(raw, small).filter(F.col("value").isNotNull()).distinct()
     exact = (
-        unpivot_columns(raw, {name: trimmed[name] for name in small})
-        .filter(F.col("value").isNotNull())
+        raw_texts.select("column_name", trim_ctl("value").alias("value"))
         .distinct()
         .groupBy("column_name")
         .agg(F.count(F.lit(1)).alias("exact"))
