@@ -76,3 +76,13 @@ def test_landed_scans_push_the_file_filter(spark, data_root):
     lines = read_table(spark, os.path.join(data_root, "sf0.01"), "feed_lines")
     plan = _plan(landed.scan_raw_lines(lines))
     assert "PushedFilters: [IsNotNull(file_name), StringStartsWith(file_name,combine_)]" in plan
+
+
+def test_value_counts_parse_distinct_texts_only(spark, data_root):
+    raw = read_table(spark, os.path.join(data_root, "sf0.01"), "draft_history")
+    optimized = profiling.value_counts(raw)._jdf.queryExecution().optimizedPlan().toString()
+    # Values are parsed in the output of the raw-text count, never below it (which would parse
+    # every row), and the present-value filter stays above both aggregates.
+    below_counts = optimized[optimized.index("Expand"):]
+    assert "raise_error" not in below_counts and "Filter" not in below_counts
+    assert optimized.index("Filter") < optimized.index("Aggregate")
