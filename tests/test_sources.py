@@ -47,7 +47,7 @@ def test_export_replaces_and_external_table_reads_back(spark, tmp_path):
     export_directory(df, out, mode="overwrite")
     text = sorted(line for f in glob.glob(out + "/part-*") for line in open(f).read().splitlines())
     assert text == ["A,QB,4.5,\\N", "B,\\N,\\N,2"]
-    spark.sql("CREATE DATABASE IF NOT EXISTS src_test")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS src_test LOCATION '{tmp_path / 'wh'}'")
     external_table(spark, "src_test.exported", out, CLEANED_SCHEMA)
     assert _rows(spark.table("src_test.exported")) == _rows(df)
 
