@@ -1,9 +1,12 @@
 """Parsing numbers held as text.
 
 A value counts as a number only when it is a plain decimal: optional sign,
-digits, optional fraction (``5``, ``4.52``, ``.5``, ``-1.``). Spark's own cast
-also accepts ``NaN``, ``Infinity``, exponents and ``d``/``f`` suffixes, which
-hand-typed measurement feeds never mean, so the pattern is checked first.
+digits, optional fraction (``5``, ``4.52``, ``.5``, ``-1.``), the same set of
+texts as the pattern ``^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)$``. Spark's own
+cast also accepts ``NaN``, ``Infinity``, exponents and ``d``/``f`` suffixes,
+which hand-typed measurement feeds never mean, so the text must also consist
+of digits, signs and points only. That character test is a per-character
+``translate``, cheaper than a regular expression on every value.
 """
 
 from __future__ import annotations
@@ -15,16 +18,21 @@ from pyspark.sql import functions as F
 
 from sprintlake.functions.text import col_of, trim_ctl
 
-# A plain decimal number, the only text read as a measurement.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+# Characters a plain decimal number is written with: digits, signs and the decimal point.
+DECIMAL_CHARACTERS = "0123456789+-."
 
 # Token that marks a missing measurement in the historical feed.
 MISSING_TOKEN = "NA"
 
 
+def _decimal_characters_only(text: Column) -> Column:
+    return F.translate(text, DECIMAL_CHARACTERS, "") == ""
+
+
 def is_decimal(c: Column | str) -> Column:
     """True when the text is a plain decimal number; NULL for NULL input."""
-    return col_of(c).rlike(DECIMAL_PATTERN)
+    text = col_of(c)
+    return _decimal_characters_only(text) & text.try_cast("double").isNotNull()
 
 
 def to_double(c: Column | str, trim: bool = True) -> Column:
@@ -33,7 +41,7 @@ def to_double(c: Column | str, trim: bool = True) -> Column:
     With ``trim`` the value is first trimmed of spaces and control characters.
     """
     text = trim_ctl(c) if trim else col_of(c)
-    return F.when(is_decimal(text), text.cast("double"))
+    return F.when(_decimal_characters_only(text), text.try_cast("double"))
 
 
 def to_double_strict(c: Column | str, name: str, missing: Iterable[str] = (MISSING_TOKEN,)) -> Column:
@@ -47,7 +55,7 @@ def to_double_strict(c: Column | str, name: str, missing: Iterable[str] = (MISSI
     tokens = list(missing)
     return (
         F.when(text.isNull() | text.isin(tokens), F.lit(None).cast("double"))
-        .when(is_decimal(text), text.cast("double"))
+        .when(is_decimal(text), text.try_cast("double"))
         .otherwise(
             F.raise_error(F.concat(F.lit(f"not a number in column {name}: '"), text, F.lit("'"))).cast("double")
         )
