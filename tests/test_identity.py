@@ -84,3 +84,23 @@ def test_links_are_transitive_across_feeds(spark):
     )
     bob = [r for r in out if r["feed"] == "historical_raw" and r["player"] == "Bob Roe"]
     assert len(bob) == 1 and bob[0]["rows"] == 2
+
+
+def test_hot_key_links_without_pairs(spark):
+    # Invented: 600 yearly rows of one common name, position and year, plus one historical row.
+    yearly = spark.createDataFrame(
+        [("Sam Lee", "WR", f"4.{i:03d}", "", 2015) for i in range(600)],
+        "player string, pos string, forty_yd string, drafted_tm_rnd_yr string, combine_year int",
+    )
+    hist = spark.createDataFrame(
+        [("Sam Lee\\LeeSa01", "2015", "WR", "4.50", "NA")],
+        "player string, year string, position string, sprint_40yd string, drafted_tm_rnd_yr string",
+    )
+    empty = spark.createDataFrame([], "player string, pos string, forty_yd string, round string")
+    records = identity.identity_records(hist, yearly, empty, empty)
+    edges = identity.record_keys(records)
+    # One name-position-year key per record plus its own time key: edges grow with records, not pairs.
+    assert edges.count() <= 3 * records.count()
+    out = identity.resolve_identities(hist, yearly, empty, empty)
+    assert out.select("identity").distinct().count() == 1
+    assert out.first()["identity_records"] == 601
