@@ -92,3 +92,30 @@ def test_file_stream_cleans_each_file_by_its_own_header(spark, tmp_path):
     actual = yearly.read_file_clean_sink(spark, sink)
     assert_same_rows(actual.collect(), clean_yearly_lines(lines).collect())
     assert sorted(r["player"] for r in actual.collect()) == ["Ann", "Cy", "Di"]
+
+
+def test_file_stream_survives_stop_and_restart(spark, tmp_path):
+    # Invented combine files, one per upload, each with its own header line.
+    rows = []
+    for k in range(6):
+        name = f"combine_2020_{k:03d}.csv"
+        lines = [",".join(HEADER)] + [
+            f"Runner {k}-{i},{['QB', 'WR', 'TE', 'RB', 'CB'][i % 5]},S,,6-1,200,4.{40 + i},,,,,,"
+            + ("Gulls / 2nd / 40th pick / 2020" if i % 2 else "")
+            for i in range(8)
+        ]
+        rows += [(name, n + 1, line, dt.datetime(2020, 3, 1 + k)) for n, line in enumerate(lines)]
+    lines = spark.createDataFrame(rows, "file_name string, line_no bigint, line string, arrived_at timestamp")
+    landing, sink, ckpt = str(tmp_path / "landing"), str(tmp_path / "sink"), str(tmp_path / "ckpt")
+    (
+        lines.repartition("file_name").sortWithinPartitions("file_name", "line_no")
+        .select("file_name", F.col("line").alias("value"))
+        .write.partitionBy("file_name").text(landing, lineSep="\n")
+    )
+    query = yearly.start_file_clean(spark, landing, sink, ckpt, trigger="200 milliseconds", files_per_batch=1)
+    deadline = time.time() + 120
+    while time.time() < deadline and len([p for p in query.recentProgress if p["numInputRows"] > 0]) < 2:
+        time.sleep(0.2)
+    query.stop()
+    yearly.start_file_clean(spark, landing, sink, ckpt, files_per_batch=2).awaitTermination()
+    assert_same_rows(yearly.read_file_clean_sink(spark, sink).collect(), clean_yearly_lines(lines).collect())
