@@ -65,3 +65,13 @@ def test_compaction_writes_at_most_k_files(spark, data_root):
     assert all(len(glob.glob(os.path.join(f, "part-*"))) == 1 for f in folders)
     written = _lines(os.path.join(run, "compacted", "file_no=*", "part-*"))
     assert len(written) == spark.read.parquet(os.path.join(root, "feed_lines.parquet")).count()
+
+
+def test_categorical_extract_is_one_headed_csv(spark, data_root):
+    extract = jobs.run_categorical_extract(spark, os.path.join(data_root, "sf0.001"))
+    run = _latest_run(spark, "categorical_extract")
+    parts = glob.glob(os.path.join(run, "categorical_extract", "part-*.csv"))
+    assert len(parts) == 1
+    lines = _lines(parts[0])
+    assert lines[0] == "School,Player_Type,Position_Type,Position,Drafted,Team"
+    assert len(lines) - 1 == extract.count()
