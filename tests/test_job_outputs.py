@@ -75,3 +75,18 @@ def test_categorical_extract_is_one_headed_csv(spark, data_root):
     lines = _lines(parts[0])
     assert lines[0] == "School,Player_Type,Position_Type,Position,Drafted,Team"
     assert len(lines) - 1 == extract.count()
+
+
+def test_cleaned_historical_writer_never_replaces(spark, data_root, tmp_path):
+    import pytest
+
+    from sprintlake.plans.cleaning import clean_historical
+    from sprintlake.plans.feeds import read_table
+
+    cleaned = clean_historical(read_table(spark, os.path.join(data_root, "sf0.001"), "draft_history"))
+    path = str(tmp_path / "clean_historical")
+    jobs.write_cleaned_historical(cleaned, path)
+    before = sorted(os.listdir(path))
+    with pytest.raises(Exception):
+        jobs.write_cleaned_historical(cleaned, path)
+    assert sorted(os.listdir(path)) == before
