@@ -70,3 +70,15 @@ def checkpointed(df: DataFrame) -> DataFrame:
         return staged.checkpoint(eager=True)
     finally:
         staged.unpersist()
+
+
+def written_table(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet in a fresh folder of the shared output root and return a DataFrame reading it back.
+
+    Like ``checkpointed`` it cuts the lineage and survives lost executors,
+    but nothing is held in memory and later steps read only the columns that
+    they use. The folder stays until whoever runs the job expires it.
+    """
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
