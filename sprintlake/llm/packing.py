@@ -8,8 +8,9 @@ per possible length, whatever the size of the corpus.
 For each length, longest first, the planner looks for one, two or three other
 lengths that fill the rest of the sequence exactly, and uses that combination
 as often as the counts allow. An index of pair sums that shrinks as lengths
-run out tells which triples exist. What has no exact complement is packed by
-best fit. A piece then finds its place from its length and its number among
+run out tells which triples exist. Pieces of that length without an exact
+complement are packed by best fit before shorter ones use up what fits them.
+A piece then finds its place from its length and its number among
 the pieces of that length; those numbers come from counts per task, so no
 length is ever gathered or sorted in one place.
 
@@ -120,8 +121,8 @@ class Plan:
         self.placed = np.zeros_like(self.left)
         self.sequences = 0
         self.runs: list[tuple[int, int, int, int, int]] = []
-        for fill in (self._exact, self._best):
-            for length in range(self.capacity, 0, -1):
+        for length in range(self.capacity, 0, -1):
+            for fill in (self._exact, self._best):
                 while self.left[length] and (rest := fill(length)) is not None:
                     self._use([length, *rest])
         self.length, self.first, self.sequence, self.offset, self.each = np.array(sorted(self.runs), np.int64).reshape(-1, 5).T
