@@ -43,8 +43,8 @@ SKETCH_WORDS = 8
 BUCKET_BLOCK = 2_000
 FAMILY_BLOCK = 1_000_000
 #: Rows, and shingles, that a task compares at a time besides one pair of blocks.
-TASK_ROWS = 100_000
-TASK_SHINGLES = 3_000_000
+TASK_ROWS = 20_000
+TASK_SHINGLES = 1_000_000
 
 _RANDOM = np.random.default_rng(20_240_229)
 _XOR = _RANDOM.integers(0, 1 << 32, (SAMPLES, 1), np.uint32)
