@@ -18,26 +18,29 @@ SPANS = "array<struct<start:int,kind:int,end:int,found:string,value:string>>"
 
 def find_spans(text: Column, pattern: str | Column, kind: int, group: int = 0, keep: Callable[[Column], Column] | None = None) -> Column:
     """All matches of the pattern as an array of spans; ``value`` is what the group holds, and ``keep`` may reject spans."""
-    pattern = F.lit(pattern) if isinstance(pattern, str) else pattern
-    pieces = F.arrays_zip(
-        F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, pattern, F.lit(0)).alias("found"),
-        F.regexp_extract_all(text, pattern, F.lit(group)).alias("value"),
-    )
-    none = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans"))
+    regex = F.lit(pattern) if isinstance(pattern, str) else pattern
+    gaps, found = F.split(text, regex, -1).alias("gap"), F.regexp_extract_all(text, regex, F.lit(0)).alias("found")
+    # Starts are gathered as text: growing an array by one element copies all of it, which takes long for many matches.
+    none = F.struct(F.lit(0).alias("at"), F.lit("").alias("starts"))
 
     def add(done: Column, piece: Column) -> Column:
         start = done["at"] + F.length(piece["gap"])
         end = start + F.coalesce(F.length(piece["found"]), F.lit(0))
-        span = F.struct(
-            start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), piece["found"].alias("found"), piece["value"].alias("value")
-        )
+        return F.struct(end.alias("at"), F.concat(done["starts"], start, F.lit(",")).alias("starts"))
+
+    starts = F.split(F.aggregate(F.arrays_zip(gaps, found), none, add, lambda done: done["starts"]), ",").alias("start")
+    pieces = F.arrays_zip(starts, found, F.regexp_extract_all(text, regex, F.lit(group)).alias("value"))
+
+    def span(piece: Column) -> Column:
+        start = piece["start"].cast("int")
         return F.struct(
-            end.alias("at"), F.when(piece["found"].isNull(), done["spans"]).otherwise(F.concat(done["spans"], F.array(span))).alias("spans")
+            start.alias("start"), F.lit(kind).alias("kind"), (start + F.length(piece["found"])).alias("end"), piece["found"].alias("found"),
+            piece["value"].alias("value"),
         )
 
-    spans = F.aggregate(pieces, none, add, lambda done: done["spans"])
+    spans = F.transform(F.filter(pieces, lambda piece: piece["found"].isNotNull()), span)
     spans = F.filter(spans, keep) if keep else spans
-    return F.when(text.rlike(pattern) if isinstance(pattern, str) else F.regexp_like(text, pattern), spans).otherwise(F.array().cast(SPANS))
+    return F.when(F.regexp_like(text, regex), spans).otherwise(F.array().cast(SPANS))
 
 
 def in_order(*spans: Column) -> Column:
@@ -64,16 +67,14 @@ def number_of(spans: Column, kind: int) -> Column:
 def replaced(text: Column, spans: Column, kinds: tuple[str, ...]) -> Column:
     """The text with each span, in order, replaced by its kind in brackets; of overlapping ones the first is."""
     names = F.array(*map(F.lit, kinds))
-    none = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
+    none = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
 
     def add(done: Column, s: Column) -> Column:
-        parts = F.concat(done["parts"], F.array(
-            text.substr(done["at"] + 1, s["start"] - done["at"]), F.concat(F.lit("["), F.upper(F.get(names, s["kind"])), F.lit("]"))
-        ))
-        new = F.struct(s["end"].alias("at"), parts.alias("parts"))
-        return F.when(s["start"] < done["at"], done).otherwise(new)
+        between = text.substr(done["at"] + 1, s["start"] - done["at"])
+        out = F.concat(done["out"], between, F.lit("["), F.upper(F.get(names, s["kind"])), F.lit("]"))
+        return F.when(s["start"] < done["at"], done).otherwise(F.struct(s["end"].alias("at"), out.alias("out")))
 
     def finish(done: Column) -> Column:
-        return F.concat(F.array_join(done["parts"], ""), text.substr(done["at"] + 1, F.length(text)))
+        return F.concat(done["out"], text.substr(done["at"] + 1, F.length(text)))
 
     return F.when(F.size(spans) > 0, F.aggregate(spans, none, add, finish)).otherwise(text)
