@@ -12,8 +12,7 @@ all there is to know about it:
 Words beyond a limit are removed, too, in the documents that hold the entity.
 
 Equal surroundings of an entity count once, so copies of a document don't turn
-its words into evidence. Only words near an entity in several surroundings are
-counted in the corpus.
+its words into evidence.
 
 * A null text counts as empty. Repeated rows get the same result.
 * An empty table gives an empty result; other columns of the input are ignored, or kept as they are by ``sanitised``.
@@ -87,11 +86,7 @@ def disclosing_words(docs: DataFrame) -> DataFrame:
     different = entities.select("entity", F.array_sort("near").alias("near")).distinct()
     together = different.select("entity", F.explode("near").alias("word")).groupBy("entity", "word").agg(F.count(F.lit(1)).alias("together"))
     together = written_table(together.filter(F.col("together") >= LEAST_SURROUNDINGS), "pii")
-    with_word = (
-        docs.select(F.explode(_words(F.col("text"))).alias("word"))
-        .join(together.select("word").distinct(), "word")
-        .groupBy("word").agg(F.count(F.lit(1)).alias("documents"))
-    )
+    with_word = docs.select(F.explode(_words(F.col("text"))).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("documents"))
     often = entities.groupBy("entity").agg(F.count_distinct("doc_id").alias("holding"))
     known = -F.log(F.col("holding") / F.lit(max(2, docs.count())))
     given = F.log(F.least(F.col("together") / F.col("documents"), F.lit(1.0))) + known
