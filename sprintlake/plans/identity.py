@@ -1,22 +1,22 @@
 """Link rows of the four feeds that describe the same athlete into one identity.
 
 Records are the distinct rows of each feed (identical rows collapse into one
-record with a row count). Each record emits the linking keys it can support:
-
-* ``id``: the historical player id after the backslash (``name\\id``)
-  together with the normalized name, since ids alone are not unique;
-* ``name_pos_year``: normalized name, position and draft-class year, shared
-  by a historical row and the yearly row of the same combine year;
-* ``name_pos_time_round``: normalized name, position, 40-yard time and
-  parsed draft round, shared by a raw row and the cleaned row made from it.
-
-Records and keys form a bipartite graph: every record links only to its few
-keys, never to the other records of a key, so a very common name costs one
-edge per record instead of all pairs. Identities are the connected
-components, found by min-label propagation: each round gives every key the
-smallest label of its records and every record the smallest label of its
-keys, until no label changes. Each round is one aggregate and one join,
-and the labels are checkpointed every round so the lineage stays short.
+record with a row count). Names repeat, so no link between raw rows rests on
+one alone:
+
+* the historical player id after the backslash (``name\\id``) with the
+  normalized name, within three draft classes, since ids repeat much later;
+* normalized name, position and draft class, shared by a historical row and
+  the yearly row of the same year. If several player ids share them, these are
+  several athletes, and only rows with the same id are linked.
+
+So an identity never holds two player ids or draft classes more than two years
+apart. Cleaned rows have neither id nor year. One joins an identity if its
+name, position, 40-yard time and round occur in that identity alone; else it
+stays by itself.
+
+Records link to the smallest record of each of their keys, never to all others,
+so a very common name costs one edge per record.
 """
 
 from __future__ import annotations
@@ -27,10 +27,11 @@ from pyspark.sql import functions as F
 from sprintlake.functions.draft import draft_round_historical, draft_round_yearly, strip_id_suffix
 from sprintlake.functions.numbers import to_double
 from sprintlake.functions.text import trim_ctl
+from sprintlake.operators import components
 from sprintlake.sources.workspace import checkpointed
 
-# Rounds of label propagation after which an unfinished run is reported as an error.
-MAX_ROUNDS = 200
+# Draft classes that rows with one player id and name may span.
+CLASSES_PER_ID = 3
 
 
 def normalize_name(c: Column | str) -> Column:
@@ -101,44 +102,43 @@ def identity_records(history: DataFrame, yearly: DataFrame, cleaned_hist: DataFr
 
 
 def record_keys(records: DataFrame) -> DataFrame:
-    """Edges ``(record_id, key)``: every linking key a record supports, as one hashed value."""
-    name_ok = F.col("name_key").isNotNull() & (F.col("name_key") != "")
-    keys = F.array(
-        F.when(F.col("player_id").isNotNull() & name_ok, F.xxhash64(F.lit("id"), "player_id", "name_key")),
-        F.when(name_ok & F.col("year").isNotNull(), F.xxhash64(F.lit("name_pos_year"), "name_key", "pos", "year")),
-        F.when(
-            name_ok & F.col("time").isNotNull(),
-            F.xxhash64(F.lit("name_pos_time_round"), "name_key", "pos", "time", F.coalesce("round", F.lit(""))),
-        ),
+    """Edges ``(record_id, key)``: every key by which a raw record may be linked, as one hashed value."""
+    named = records.filter((F.col("name_key") != "") & F.col("year").isNotNull()).withColumn("pos", F.upper("pos"))
+    first = named.groupBy("player_id", "name_key").agg(F.min("year").alias("first_year"))
+    since_first = F.floor((F.col("year") - F.col("first_year")) / CLASSES_PER_ID)
+    by_id = named.join(first, ["player_id", "name_key"]).select(
+        "record_id", F.xxhash64(F.lit("id"), "player_id", "name_key", "first_year", since_first).alias("key")
     )
-    return records.select("record_id", F.explode(keys).alias("key")).filter(F.col("key").isNotNull()).distinct()
+    ids = named.groupBy("name_key", "pos", "year").agg((F.min("player_id") < F.max("player_id")).alias("several"))
+    own_id = F.when(F.col("several"), F.col("player_id"))
+    by_class = named.join(ids, ["name_key", "pos", "year"]).select(
+        "record_id", F.xxhash64(F.lit("class"), "name_key", "pos", "year", own_id).alias("key")
+    )
+    return by_id.union(by_class).distinct()
 
 
 def connected_components(edges: DataFrame, records: DataFrame) -> DataFrame:
-    """Smallest record id of each record's component: ``(record_id, identity)``.
-
-    Runs min-label propagation over the record-key graph until no label
-    changes. Isolated records keep their own id.
-    """
-    edges = checkpointed(edges)
-    labels = checkpointed(records.select("record_id", F.col("record_id").alias("identity")))
-    for _ in range(MAX_ROUNDS):
-        key_labels = edges.join(labels, "record_id").groupBy("key").agg(F.min("identity").alias("key_identity"))
-        offered = (
-            edges.join(key_labels, "key")
-            .groupBy("record_id")
-            .agg(F.min("key_identity").alias("offered"))
-        )
-        updated = labels.join(offered, "record_id", "left").select(
-            "record_id",
-            F.least("identity", F.coalesce("offered", "identity")).alias("identity"),
-            (F.col("offered") < F.col("identity")).alias("changed"),
-        )
-        updated = checkpointed(updated)
-        if updated.filter("changed").limit(1).count() == 0:
-            return updated.select("record_id", "identity")
-        labels = updated.select("record_id", "identity")
-    raise RuntimeError(f"identity resolution did not converge in {MAX_ROUNDS} rounds")
+    """Smallest record id of each record's component: ``(record_id, identity)``. Isolated records keep their own id."""
+    first = edges.groupBy("key").agg(F.min("record_id").alias("first_id"))
+    groups = components.connected_components(edges.join(first, "key"), "record_id", "first_id")
+    found = records.select("record_id").join(groups, F.col("record_id") == F.col("node"), "left")
+    return found.select("record_id", F.coalesce("component", "record_id").alias("identity"))
+
+
+def link_cleaned(records: DataFrame, labels: DataFrame) -> DataFrame:
+    """``(record_id, identity)`` of the cleaned records, from those of the raw ones."""
+    row = F.xxhash64("name_key", F.upper("pos"), "time", F.coalesce("round", F.lit(""))).alias("row")
+    usable = records.filter((F.col("name_key") != "") & F.col("time").isNotNull())
+    only = (
+        usable.join(labels, "record_id").select(row, "identity")
+        .groupBy("row").agg(F.min("identity").alias("identity"), F.max("identity").alias("last"))
+        .filter("identity = last").select("row", "identity")
+    )
+    cleaned = records.filter(F.col("feed").endswith("_cleaned"))
+    matched = cleaned.filter((F.col("name_key") != "") & F.col("time").isNotNull()).select("record_id", row).join(only, "row")
+    return cleaned.select("record_id").join(matched.select("record_id", "identity"), "record_id", "left").select(
+        "record_id", F.coalesce("identity", "record_id").alias("identity")
+    )
 
 
 def resolve_identities(history: DataFrame, yearly: DataFrame, cleaned_hist: DataFrame, cleaned_yearly: DataFrame) -> DataFrame:
@@ -149,7 +149,9 @@ def resolve_identities(history: DataFrame, yearly: DataFrame, cleaned_hist: Data
     sharing the identity).
     """
     records = checkpointed(identity_records(history, yearly, cleaned_hist, cleaned_yearly))
-    labels = connected_components(record_keys(records), records)
+    raw = records.filter(F.col("feed").endswith("_raw"))
+    labels = checkpointed(connected_components(record_keys(raw), raw))
+    labels = labels.union(link_cleaned(records, labels))
     resolved = records.join(labels, "record_id")
     sizes = resolved.groupBy("identity").agg(F.count(F.lit(1)).alias("identity_records"))
     return resolved.join(sizes, "identity").select(

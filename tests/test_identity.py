@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
 from sprintlake.plans import identity
 from sprintlake.plans.feeds import read_table
 
@@ -104,3 +106,11 @@ def test_hot_key_links_without_pairs(spark):
     out = identity.resolve_identities(hist, yearly, empty, empty)
     assert out.select("identity").distinct().count() == 1
     assert out.first()["identity_records"] == 601
+
+
+def test_no_identity_mixes_athletes(spark, data_root):
+    tables = (read_table(spark, os.path.join(data_root, "sf0.1"), t) for t in ("draft_history", "combine_yearly", "cleaned_hist", "cleaned_combine"))
+    found = identity.resolve_identities(*tables).groupBy("identity").agg(
+        F.count_distinct("player_id").alias("ids"), (F.max("year") - F.min("year")).alias("years"), F.count_distinct("feed").alias("feeds")
+    ).agg(F.max("ids"), F.max("years"), F.count_if(F.col("feeds") > 1)).first()
+    assert found[0] == 1 and found[1] <= 2 and found[2] > 0
