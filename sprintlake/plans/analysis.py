@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from sprintlake.functions.numbers import MISSING_TOKEN, is_decimal, to_double
 from sprintlake.functions.text import join_fields, trim_ctl
-from sprintlake.operators.aggregate import frequencies, group_summary
-from sprintlake.operators.stats import approx_quantiles, exact_median, join_on_keys
+from sprintlake.operators.aggregate import group_summary
+from sprintlake.operators.stats import approx_quantiles, join_on_keys
 from sprintlake.plans.feeds import SKILL_POSITIONS, VALID_ROUNDS
 
 # Output columns of every round-and-position summary after its keys.
@@ -93,13 +93,9 @@ def round_position_rollup(combined: DataFrame) -> DataFrame:
 
 def round_position_median(combined: DataFrame) -> DataFrame:
     """Exact median time per (round, pos), with row and timed counts."""
-    counts = combined.groupBy("round", "pos").agg(
-        F.count(F.lit(1)).alias("players"), F.count("40yd").alias("timed")
-    )
-    freq = frequencies(combined, ["round", "pos"], "40yd")
-    med = exact_median(freq, ["round", "pos"], name="median_40yd")
-    return join_on_keys(counts, med, ["round", "pos"], "left").select(
-        "round", "pos", "players", "timed", "median_40yd"
+    # A median's buffer holds distinct times, of which there are a few hundred however many athletes run.
+    return combined.groupBy("round", "pos").agg(
+        F.count(F.lit(1)).alias("players"), F.count("40yd").alias("timed"), F.median("40yd").alias("median_40yd")
     )
 
 

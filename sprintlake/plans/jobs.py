@@ -46,12 +46,12 @@ class Run:
 
 def write_cleaned_historical(cleaned: DataFrame, path: str) -> None:
     """Write the cleaned historical rows as one headed CSV file; fail if the output exists."""
-    export_single_csv(cleaned, path, CLEANED_HEADER, mode="errorifexists", null_value="NA")
+    export_single_csv(cleaned, path, CLEANED_HEADER, mode="errorifexists", null_value="\\N")
 
 
 def write_cleaned_yearly(cleaned: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write the cleaned yearly rows as one headed CSV file; ``mode='overwrite'`` replaces an earlier one."""
-    export_single_csv(cleaned, path, CLEANED_HEADER, mode=mode, null_value="NA")
+    export_single_csv(cleaned, path, CLEANED_HEADER, mode=mode, null_value="\\N")
 
 
 def run_clean_historical(spark: SparkSession, data_dir: str) -> DataFrame:

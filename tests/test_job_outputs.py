@@ -90,3 +90,11 @@ def test_cleaned_historical_writer_never_replaces(spark, data_root, tmp_path):
     with pytest.raises(Exception):
         jobs.write_cleaned_historical(cleaned, path)
     assert sorted(os.listdir(path)) == before
+
+
+def test_missing_rounds_stay_missing_when_a_cleaned_file_is_read_back(spark, tmp_path):
+    # Invented athletes, one of them without a round.
+    rows = spark.createDataFrame([("Ann Lee", "QB", 4.5, None), ("Bob Roe", "WR", None, "3")], 'player string, pos string, `40yd` double, round string')
+    jobs.write_cleaned_historical(rows, str(tmp_path / "cleaned"))
+    back = spark.read.csv(str(tmp_path / "cleaned"), header=True, schema=rows.schema, nullValue="\\N")
+    assert sorted(back.collect(), key=lambda r: r["player"]) == rows.collect()
