@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 
 from sprintlake.functions.text import trim_ctl
 from sprintlake.operators.aggregate import row_count
+from sprintlake.operators.setops import union_all
 from sprintlake.plans import analysis, identity, landed, model, profiling, yearly
 from sprintlake.plans.analysis import combine_feeds, round_position_summary, typed_feed
 from sprintlake.plans.cleaning import clean_historical, clean_yearly
 from sprintlake.plans.feeds import CATEGORICAL_HEADER, CLEANED_COLUMNS, CLEANED_HEADER, CLEANED_SCHEMA, read_table
 from sprintlake.sources.files import export_directory, export_single_csv
-from sprintlake.sources.tables import create_table, create_table_as, insert_into, table_name
-from sprintlake.sources.workspace import new_database, new_run_dir
+from sprintlake.sources.tables import create_table, create_table_as, external_table, insert_into, table_name
+from sprintlake.sources.workspace import new_database, new_run_dir, stored
 
 # Stored schema of the round-and-position summary table (counts narrowed to INT).
 SUMMARY_TABLE_SCHEMA = (
@@ -54,17 +55,27 @@ def write_cleaned_yearly(cleaned: DataFrame, path: str, mode: str = "errorifexis
     export_single_csv(cleaned, path, CLEANED_HEADER, mode=mode, null_value="\\N")
 
 
-def run_clean_historical(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean the historical feed and write it as ``clean_historical`` CSV in a new run folder."""
-    cleaned = clean_historical(read_table(spark, data_dir, "draft_history"))
-    write_cleaned_historical(cleaned, new_run_dir(spark, "clean_historical") + "/clean_historical")
+def cleaned_file_table(spark: SparkSession, name: str, path: str) -> DataFrame:
+    """Name a cleaned feed's CSV file as a table; its rows are those that were written."""
+    return external_table(spark, name, path, CLEANED_SCHEMA, header=True, quote='"')
+
+
+def run_clean_historical(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Clean the historical feed and write it as one CSV file in ``output``, by default in the new run folder.
+
+    Fails if ``output`` exists.
+    """
+    run_dir = new_run_dir(spark, "clean_historical")
+    cleaned = stored(clean_historical(read_table(spark, data_dir, "draft_history")), f"{run_dir}/rows")
+    write_cleaned_historical(cleaned, output or f"{run_dir}/clean_historical")
     return cleaned
 
 
 def run_clean_yearly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the yearly feed of all combine years and write it as ``clean_yearly`` CSV."""
-    cleaned = clean_yearly(read_table(spark, data_dir, "combine_yearly"))
-    write_cleaned_yearly(cleaned, new_run_dir(spark, "clean_yearly") + "/clean_yearly", mode="overwrite")
+    run_dir = new_run_dir(spark, "clean_yearly")
+    cleaned = stored(clean_yearly(read_table(spark, data_dir, "combine_yearly")), f"{run_dir}/rows")
+    write_cleaned_yearly(cleaned, f"{run_dir}/clean_yearly")
     return cleaned
 
 
@@ -88,10 +99,10 @@ def summarize_and_publish(
     which must belong to the caller's run.
     """
     create_table(spark, summary_table, SUMMARY_TABLE_SCHEMA, if_not_exists=True)
-    stored = spark.table(combined_table)
-    insert_into(round_position_summary(stored), summary_table)
+    combined = spark.table(combined_table)
+    insert_into(round_position_summary(combined), summary_table)
     export_directory(spark.table(summary_table), f"{export_dir}/round_position_analysis", mode="overwrite")
-    export_directory(stored, f"{export_dir}/combined_data", mode="overwrite")
+    export_directory(combined, f"{export_dir}/combined_data", mode="overwrite")
     return spark.table(summary_table)
 
 
@@ -109,20 +120,25 @@ def widen_counts(summary: DataFrame) -> DataFrame:
     )
 
 
-def flagship(spark: SparkSession, historical: DataFrame, yearly: DataFrame, run: Run) -> DataFrame:
+def flagship(
+    spark: SparkSession, historical: DataFrame, yearly: DataFrame, run: Run, database: str | None = None
+) -> DataFrame:
     """Store the union of both cleaned feeds, append its summary, export both; return the stored summary."""
     store_combined(spark, combine_feeds(historical, yearly), run.table("combined_data"))
-    return summarize_and_publish(
-        spark, run.table("combined_data"), run.table("round_position_analysis"), run.path("export")
-    )
+    summary_table = table_name(database or run.database, "round_position_analysis")
+    return summarize_and_publish(spark, run.table("combined_data"), summary_table, run.path("export"))
 
 
-def run_round_position_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The flagship summary over ``cleaned_hist`` and ``cleaned_combine``, stored and exported."""
+def run_round_position_analysis(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
+    """The flagship summary over ``cleaned_hist`` and ``cleaned_combine``, stored and exported.
+
+    With an existing ``database`` its table ``round_position_analysis`` takes the
+    summaries of all runs, each appended to those before it.
+    """
     run = Run(spark, "round_position_analysis")
     hist = read_table(spark, data_dir, "cleaned_hist")
     yearly = read_table(spark, data_dir, "cleaned_combine")
-    return widen_counts(flagship(spark, hist, yearly, run))
+    return widen_counts(flagship(spark, hist, yearly, run, database))
 
 
 def run_round_position_append_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,26 +151,24 @@ def run_round_position_append_rerun(spark: SparkSession, data_dir: str) -> DataF
 
 
 def run_round_position_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean both raw feeds, write each as CSV, store their union and append its summary."""
+    """Clean both raw feeds into CSV files, lay a table over each, store their union and append its summary."""
     run = Run(spark, "round_position_from_raw")
-    hist = clean_historical(read_table(spark, data_dir, "draft_history"))
-    yearly = clean_yearly(read_table(spark, data_dir, "combine_yearly"))
-    write_cleaned_historical(hist, run.path("clean_historical"))
-    write_cleaned_yearly(yearly, run.path("clean_yearly"), mode="overwrite")
-    stored = store_combined(spark, hist.unionByName(yearly), run.table("combined_data"))
+    write_cleaned_historical(clean_historical(read_table(spark, data_dir, "draft_history")), run.path("clean_historical"))
+    write_cleaned_yearly(clean_yearly(read_table(spark, data_dir, "combine_yearly")), run.path("clean_yearly"))
+    hist, yearly = (cleaned_file_table(spark, run.table(name), run.path(name)) for name in ("clean_historical", "clean_yearly"))
+    combined = store_combined(spark, union_all(hist, yearly), run.table("combined_data"))
     summary_table = run.table("round_position_analysis")
     create_table(spark, summary_table, SUMMARY_TABLE_SCHEMA, if_not_exists=True)
-    insert_into(round_position_summary(stored), summary_table)
+    insert_into(round_position_summary(combined), summary_table)
     return widen_counts(spark.table(summary_table))
 
 
 def run_combined_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the typed union of both cleaned feeds as ``combined_data`` and export it."""
     run = Run(spark, "combined_feed")
-    combined = combine_feeds(read_table(spark, data_dir, "cleaned_hist"), read_table(spark, data_dir, "cleaned_combine"))
-    stored = store_combined(spark, combined, run.table("combined_data"))
-    export_directory(stored, run.path("export", "combined_data"), mode="overwrite")
-    return stored
+    combined = store_combined(spark, _combined(spark, data_dir), run.table("combined_data"))
+    export_directory(combined, run.path("export", "combined_data"))
+    return combined
 
 
 def run_load_cleaned_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -230,12 +244,14 @@ def run_missing_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.missing_value_report(_history(spark, data_dir))
 
 
-def run_categorical_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Project the categorical columns and team, and write them as one headed CSV file."""
-    extract = profiling.categorical_extract(_history(spark, data_dir))
-    export_single_csv(
-        extract, new_run_dir(spark, "categorical_extract") + "/categorical_extract", CATEGORICAL_HEADER
-    )
+def run_categorical_extract(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Project the categorical columns and team, and write them as one headed CSV file.
+
+    The file goes to ``output``, by default in the new run folder; fails if ``output`` exists.
+    """
+    run_dir = new_run_dir(spark, "categorical_extract")
+    extract = stored(profiling.categorical_extract(_history(spark, data_dir)), f"{run_dir}/rows")
+    export_single_csv(extract, output or f"{run_dir}/categorical_extract", CATEGORICAL_HEADER)
     return extract
 
 
@@ -349,9 +365,9 @@ def run_cleaned_feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame
 
 def run_combined_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the combined feed as unquoted text part files and return the lines written."""
-    combined = _combined(spark, data_dir)
-    path = new_run_dir(spark, "combined_feed_lines") + "/combined_data"
-    export_directory(combined, path, mode="overwrite")
+    run_dir = new_run_dir(spark, "combined_feed_lines")
+    combined = stored(_combined(spark, data_dir), f"{run_dir}/rows")
+    export_directory(combined, f"{run_dir}/combined_data")
     return analysis.combined_lines(combined)
 
 
@@ -372,7 +388,7 @@ def run_yearly_feed_assembly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the yearly inputs and their union, export the union as text and merge it into one file."""
     run = Run(spark, "yearly_feed_assembly")
     return yearly.assemble(
-        spark, _yearly(spark, data_dir), run.database, run.path("export"), run.path("merged"), mode="overwrite"
+        spark, _yearly(spark, data_dir), run.database, run.path("inputs"), run.path("export"), run.path("merged")
     )
 
 
@@ -400,10 +416,9 @@ def run_round_position_from_cleaned_files(spark: SparkSession, data_dir: str) ->
 
 def run_clean_yearly_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean landed combine files by their own headers and write one headed CSV file."""
-    cleaned = landed.clean_yearly_lines(_landed(spark, data_dir))
-    write_cleaned_yearly(
-        cleaned.select(*CLEANED_COLUMNS), new_run_dir(spark, "clean_yearly_files") + "/clean_yearly", mode="overwrite"
-    )
+    run_dir = new_run_dir(spark, "clean_yearly_files")
+    cleaned = stored(landed.clean_yearly_lines(_landed(spark, data_dir)), f"{run_dir}/rows")
+    write_cleaned_yearly(cleaned.select(*CLEANED_COLUMNS), f"{run_dir}/clean_yearly")
     return cleaned
 
 
@@ -414,8 +429,9 @@ def run_feed_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_compact_feed_files(spark: SparkSession, data_dir: str, files: int = 1) -> DataFrame:
     """Compact the landed files into ``files`` text files and return where each line went."""
-    compacted = landed.compact_lines(_landed(spark, data_dir), files)
-    landed.write_compacted(compacted, new_run_dir(spark, "compact_feed_files") + "/compacted", files)
+    run_dir = new_run_dir(spark, "compact_feed_files")
+    compacted = stored(landed.compact_lines(_landed(spark, data_dir), files), f"{run_dir}/rows")
+    landed.write_compacted(compacted, f"{run_dir}/compacted", files)
     return compacted
 
 

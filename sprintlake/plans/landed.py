@@ -28,6 +28,7 @@ from sprintlake.plans.feeds import (
     YEARLY_TIME_FIELD,
     YEARLY_TIME_MISSING,
 )
+from sprintlake.sources.files import deal_out
 from sprintlake.sources.lines import (
     FILE,
     LINE,
@@ -165,14 +166,14 @@ def number_lines_within_files(lines: DataFrame) -> DataFrame:
 def compact_lines(lines: DataFrame, files: int = 1) -> DataFrame:
     """Place every landed line into one of ``files`` output files, keeping each source file whole and in order.
 
-    A source file goes to output file ``pmod(xxhash64(file_name), files)``;
-    within an output file, source files follow each other by name, each
+    Source files are dealt out by their number of lines, so output files are of
+    similar size and none is missing unless there are fewer source files.
+    Within an output file, source files follow each other by name, each
     contiguous and in ``line_no`` order. Returns ``file_no, line_index, line``
     with the line text unchanged.
     """
     ranked = number_lines_within_files(lines.select(FILE, LINE_NO, LINE))
-    per_file = lines.groupBy(FILE).agg(F.count(F.lit(1)).alias("__n"))
-    per_file = per_file.withColumn("file_no", F.pmod(F.xxhash64(FILE), F.lit(files)).cast("int"))
+    per_file = deal_out(lines.groupBy(FILE).agg(F.count(F.lit(1)).alias("__n")), "__n", files)
     ahead = Window.partitionBy("file_no").orderBy(FILE).rowsBetween(Window.unboundedPreceding, -1)
     per_file = per_file.withColumn("__start", F.coalesce(F.sum("__n").over(ahead), F.lit(0))).drop("__n")
     return ranked.join(per_file, FILE).select(
@@ -188,7 +189,7 @@ def write_compacted(compacted: DataFrame, path: str, files: int) -> None:
     ``\\n`` endings so data carriage returns stay in the text.
     """
     (
-        compacted.repartition(files, "file_no")
+        compacted.repartitionById(files, F.col("file_no"))
         .sortWithinPartitions("file_no", "line_index")
         .select("file_no", F.col(LINE).alias("value"))
         .write.mode("errorifexists")

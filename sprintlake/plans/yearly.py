@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sprintlake.functions.text import BYTE_ORDER_MARK
+from sprintlake.operators.setops import union_many
 from sprintlake.plans.feeds import YEARLY_COLUMNS
 from sprintlake.sources.files import compact_parts, export_directory, text_value
-from sprintlake.sources.tables import table_name
+from sprintlake.sources.tables import create_table_as, table_name
 
 
 def is_header_row(player: str = "player", pos: str = "pos"):
@@ -37,14 +38,15 @@ def assemble(
     spark: SparkSession,
     raw_yearly: DataFrame,
     database: str,
+    inputs_dir: str,
     export_dir: str,
     merged_dir: str,
     mode: str = "errorifexists",
 ) -> DataFrame:
     """Union the yearly inputs into one delimited file for the yearly cleaner.
 
-    1. Store the inputs as one all-text table partitioned by combine year, so
-       each yearly input is a partition (and can be read alone by pruning).
+    1. Store each yearly input as an all-text table ``yearly_<combine year>``. All
+       are written in one pass; a missing year gives ``yearly_unknown``.
     2. Store their union, the thirteen fields with no year column, as a table.
     3. Export the union as unquoted comma-delimited part files (NULL as
        ``\\N``); with ``mode='overwrite'`` an export directory the caller owns
@@ -53,12 +55,17 @@ def assemble(
 
     Returns the exported lines, computed from the stored union.
     """
-    inputs = table_name(database, "yearly_inputs")
     union = table_name(database, "yearly_union")
-    raw_yearly.select(*YEARLY_COLUMNS, "combine_year").write.format("parquet").partitionBy(
-        "combine_year"
-    ).saveAsTable(inputs)
-    spark.table(inputs).select(*YEARLY_COLUMNS).write.format("parquet").saveAsTable(union)
+    fields = raw_yearly.select(*YEARLY_COLUMNS)
+    label = F.coalesce(F.col("combine_year").cast("string"), F.lit("unknown")).alias("input")
+    raw_yearly.select(*YEARLY_COLUMNS, label).write.partitionBy("input").parquet(inputs_dir)
+    inputs = [
+        spark.catalog.createTable(
+            table_name(database, f"yearly_{year}"), path=f"{inputs_dir}/input={year}", source="parquet", schema=fields.schema
+        )
+        for (year,) in raw_yearly.select(label).distinct().orderBy("input").collect()  # one row per year
+    ]
+    create_table_as(union_many(inputs or [fields]), union)
     lines = export_directory(spark.table(union), export_dir, mode=mode)
     compact_parts(spark, export_dir, merged_dir, 1)
     return text_value(lines)

@@ -12,10 +12,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sprintlake.functions.text import NULL_TOKEN, join_fields
+from sprintlake.functions.text import BYTE_ORDER_MARK, NULL_TOKEN, join_fields
 from sprintlake.operators.reshape import quoted
 
 LINE_SEP = "\n"
@@ -30,17 +30,20 @@ def scan_csv(spark: SparkSession, path: str, quote: str = "") -> DataFrame:
     return df.toDF(*[c.strip() for c in df.columns])
 
 
-def scan_typed(spark: SparkSession, path: str, schema: str, skip_header: bool = True) -> DataFrame:
+def scan_typed(spark: SparkSession, path: str, schema: str, skip_header: bool = True, quote: str = "") -> DataFrame:
     """Delimited text bound by position to a fixed schema, skipping each file's first line.
 
     ``\\N``, empty fields and values that do not parse as the declared type
     are NULL; missing trailing fields are NULL; extra fields are ignored.
+    No quote handling unless ``quote`` is given; a quote inside a quoted
+    field is then doubled.
     """
     return spark.read.csv(
         path,
         schema=schema,
         header=skip_header,
-        quote="",
+        quote=quote,
+        escape=quote or "\\",
         nullValue=NULL_TOKEN,
         mode="PERMISSIVE",
         enforceSchema=True,
@@ -90,7 +93,9 @@ def export_single_csv(
     The upstream plan stays parallel: ``repartition(1)`` adds a shuffle
     into the single writer task instead of pulling the scan into one task as
     ``coalesce(1)`` would. ``mode='errorifexists'`` fails when the output
-    exists; ``'overwrite'`` replaces it. Values holding a comma are quoted.
+    exists; ``'overwrite'`` replaces it. Values holding a comma are quoted,
+    quotes inside them doubled; an empty text is written as ``""``, which
+    tells it from a NULL.
     """
     out = df.toDF(*header)
     (
@@ -98,7 +103,8 @@ def export_single_csv(
         .write.mode(mode)
         .option("header", True)
         .option("nullValue", null_value)
-        .option("emptyValue", "")
+        .option("emptyValue", '""')
+        .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("lineSep", LINE_SEP)
@@ -106,21 +112,46 @@ def export_single_csv(
     )
 
 
+def deal_out(sources: DataFrame, size: str, files: int) -> DataFrame:
+    """Add ``file_no``, from 0 to ``files - 1``: the output file that takes each source file.
+
+    Sources are dealt out by size, largest first, in turn and then in turn
+    backwards, so every output file gets some and their sizes are similar.
+    ``sources`` has one row per source file, few enough to rank together.
+    """
+    turn = F.row_number().over(Window.orderBy(F.desc(size), *[c for c in sources.columns if c != size])) - 1
+    place = turn % files
+    backwards = F.floor(turn / files) % 2 == 1
+    return sources.withColumn("file_no", F.when(backwards, files - 1 - place).otherwise(place).cast("int"))
+
+
 def compact_parts(spark: SparkSession, source: str, target: str, files: int = 1) -> None:
     """Concatenate the part files of ``source`` into ``files`` files under ``target``, byte for byte.
 
-    Each part is read whole (a line reader would drop a byte-order mark
-    that opens a part) and written back followed by its own final newline,
-    so the merged file holds exactly the parts' bytes. ``coalesce`` keeps
-    the scan in the writing tasks: a single output file has one writer by
-    nature. Empty parts add nothing.
+    Parts are read line by line, so their size does not matter. The line
+    reader drops a byte-order mark that opens a part; a part that is longer
+    than its lines had one, and its first line gets it back. Every part ends
+    with a newline in the merged file, and empty parts add nothing. Each
+    output file has one writer by nature.
     """
-    parts = spark.read.text(source, wholetext=True)
-    body = F.regexp_replace("value", "\\n\\z", "")
+    lines = spark.read.text(source, lineSep=LINE_SEP).select(
+        "value",
+        F.col("_metadata.file_path").alias("part"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.col("_metadata.file_size").alias("size"),
+        F.monotonically_increasing_id().alias("at"),
+    )
+    read = F.sum(F.octet_length("value") + 1)
+    parts = lines.groupBy("part").agg(
+        F.max("size").alias("size"), F.min(F.struct("block", "at")).alias("first"), (F.max("size") - read > 0).alias("marked")
+    )
+    lines = lines.drop("size").join(deal_out(parts, "size", files), "part")
+    opens = F.col("marked") & (F.struct("block", "at") == F.col("first"))
     (
-        parts.filter(F.col("value") != "")
-        .select(body.alias("value"))
-        .coalesce(files)
+        lines.withColumn("value", F.when(opens, F.concat(F.lit(BYTE_ORDER_MARK), "value")).otherwise(F.col("value")))
+        .repartitionById(files, F.col("file_no"))
+        .sortWithinPartitions("part", "block", "at")
+        .select("value")
         .write.mode("errorifexists")
         .text(target, lineSep=LINE_SEP)
     )

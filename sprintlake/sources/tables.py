@@ -34,12 +34,14 @@ def external_table(
     schema: str,
     header: bool = False,
     sep: str = ",",
+    quote: str = "",
 ) -> DataFrame:
     """Name a delimited directory as a table with a fixed schema bound by position.
 
-    No quote handling; ``\\N`` and empty fields read as NULL, and so do fields
-    that do not parse as the declared type. Extra fields are ignored and
-    missing ones are NULL.
+    No quote handling unless ``quote`` is given; a quote inside a quoted field
+    is then doubled. ``\\N`` and empty fields read as NULL, and so do fields that
+    do not parse as the declared type. Extra fields are ignored and missing
+    ones are NULL.
     """
     struct = spark.createDataFrame([], schema).schema
     return spark.catalog.createTable(
@@ -49,7 +51,8 @@ def external_table(
         schema=struct,
         header=str(header).lower(),
         sep=sep,
-        quote="",
+        quote=quote,
+        escape=quote or "\\",
         nullValue=NULL_TOKEN,
         mode="PERMISSIVE",
     )

@@ -72,6 +72,12 @@ def checkpointed(df: DataFrame) -> DataFrame:
         staged.unpersist()
 
 
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet in the new folder ``path`` and return a DataFrame reading it back."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def written_table(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet in a fresh folder of the shared output root and return a DataFrame reading it back.
 
@@ -79,6 +85,4 @@ def written_table(df: DataFrame, name: str) -> DataFrame:
     but nothing is held in memory and later steps read only the columns that
     they use. The folder stays until whoever runs the job expires it.
     """
-    path = new_run_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return stored(df, new_run_dir(df.sparkSession, name))

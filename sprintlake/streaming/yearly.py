@@ -37,6 +37,9 @@ YEARLY_UPLOAD_SCHEMA = (
     "drafted_tm_rnd_yr string, combine_year int, loaded_at timestamp_ntz"
 )
 
+# Schema of landed combine files: a row for each line, numbered from 1 within its file.
+LANDED_LINE_SCHEMA = f"{FILE} string, {LINE_NO} bigint, {LINE} string"
+
 
 def _trigger(writer, trigger: str):
     if trigger == "available_now":
@@ -114,33 +117,17 @@ def read_published_summary(spark: SparkSession, summary_dir: str) -> DataFrame:
     return published.filter(F.col("batch_id") == latest).drop("batch_id")
 
 
-def whole_files_to_lines(files: DataFrame, name_col: str = FILE, text_col: str = "value") -> DataFrame:
-    """Turn whole-file text rows into a line table ``(file_name, line_no, line, arrived_at)``.
+def landed_lines(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
+    """Stream of the lines of landed combine files, from Parquet files in ``landing_dir`` (subfolders included).
 
-    Lines are split on ``\\n`` only, so carriage returns and a leading
-    byte-order mark stay in the text; the empty piece after a final newline
-    is not a line. ``arrived_at`` is the file's modification time.
+    All lines of a landed file must arrive in one Parquet file, which may hold
+    several landed files. Spark reads its row groups in separate tasks.
     """
-    parts = F.split(F.col(text_col), "\n", -1)
-    exploded = files.select(
-        F.col(name_col).alias(FILE),
-        F.col("_metadata.file_modification_time").alias("arrived_at"),
-        F.size(parts).alias("__n"),
-        F.posexplode(parts).alias("__pos", LINE),
-    )
-    last_empty = (F.col("__pos") == F.col("__n") - 1) & (F.col(LINE) == "")
-    return exploded.filter(~last_empty).select(
-        FILE, (F.col("__pos") + 1).cast("bigint").alias(LINE_NO), LINE, "arrived_at"
-    )
-
-
-def landed_files(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Stream of whole landed text files, one row per file, named by their ``file_name=`` folder."""
     return (
-        spark.readStream.format("text")
-        .option("wholetext", "true")
+        spark.readStream.schema(LANDED_LINE_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
-        .load(landing_dir)
+        .option("recursiveFileLookup", "true")
+        .parquet(landing_dir)
     )
 
 
@@ -160,11 +147,9 @@ def start_file_clean(
     """
 
     def clean_batch(batch: DataFrame, batch_id: int) -> None:
-        cleaned = clean_yearly_lines(whole_files_to_lines(batch))
-        cleaned.write.mode("overwrite").parquet(f"{sink_dir}/batch_id={batch_id}")
+        clean_yearly_lines(batch).write.mode("overwrite").parquet(f"{sink_dir}/batch_id={batch_id}")
 
-    stream = landed_files(spark, landing_dir, files_per_batch).select("value", FILE, "_metadata")
-    writer = stream.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(clean_batch)
+    writer = landed_lines(spark, landing_dir, files_per_batch).writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(clean_batch)
     return _trigger(writer, trigger).start()
 
 

@@ -103,7 +103,7 @@ def test_compaction_keeps_files_whole_and_ordered(spark, monkeypatch, files):
     lines = spark.createDataFrame(rows, "file_name string, line_no bigint, line string").repartition(4)
     out = landed.compact_lines(lines, files).collect()
     assert sorted(r["line"] for r in out) == sorted(r[2] for r in rows)
-    assert {r["file_no"] for r in out} <= set(range(files))
+    assert {r["file_no"] for r in out} == set(range(files))
     for f in range(files):
         ordered = [r["line"] for r in sorted((r for r in out if r["file_no"] == f), key=lambda r: r["line_index"])]
         assert [r["line_index"] for r in out if r["file_no"] == f] and sorted(
@@ -119,5 +119,5 @@ def test_compaction_keeps_files_whole_and_ordered(spark, monkeypatch, files):
 
 def test_compact_job_writes_k_files(spark, data_root):
     result = jobs.run_compact_feed_files(spark, os.path.join(data_root, "sf0.001"), files=2)
-    assert result.select("file_no").distinct().count() <= 2
+    assert result.select("file_no").distinct().count() == 2
     assert result.count() == spark.read.parquet(os.path.join(data_root, "sf0.001", "feed_lines.parquet")).count()

@@ -82,11 +82,7 @@ def test_file_stream_cleans_each_file_by_its_own_header(spark, tmp_path):
     rows = [(name, i + 1, line, dt.datetime(2022, 1, 1)) for name, lines in files.items() for i, line in enumerate(lines)]
     lines = spark.createDataFrame(rows, "file_name string, line_no bigint, line string, arrived_at timestamp")
     landing, sink, ckpt = str(tmp_path / "landing"), str(tmp_path / "sink"), str(tmp_path / "ckpt")
-    (
-        lines.repartition("file_name").sortWithinPartitions("file_name", "line_no")
-        .select("file_name", F.col("line").alias("value"))
-        .write.partitionBy("file_name").text(landing, lineSep="\n")
-    )
+    lines.repartition(len({r[0] for r in rows}), "file_name").write.partitionBy("arrived_at").parquet(landing)
     yearly.start_file_clean(spark, landing, sink, ckpt).awaitTermination()
     yearly.start_file_clean(spark, landing, sink, ckpt).awaitTermination()  # nothing new: nothing repeated
     actual = yearly.read_file_clean_sink(spark, sink)
@@ -107,11 +103,7 @@ def test_file_stream_survives_stop_and_restart(spark, tmp_path):
         rows += [(name, n + 1, line, dt.datetime(2020, 3, 1 + k)) for n, line in enumerate(lines)]
     lines = spark.createDataFrame(rows, "file_name string, line_no bigint, line string, arrived_at timestamp")
     landing, sink, ckpt = str(tmp_path / "landing"), str(tmp_path / "sink"), str(tmp_path / "ckpt")
-    (
-        lines.repartition("file_name").sortWithinPartitions("file_name", "line_no")
-        .select("file_name", F.col("line").alias("value"))
-        .write.partitionBy("file_name").text(landing, lineSep="\n")
-    )
+    lines.repartition(len({r[0] for r in rows}), "file_name").write.partitionBy("arrived_at").parquet(landing)
     query = yearly.start_file_clean(spark, landing, sink, ckpt, trigger="200 milliseconds", files_per_batch=1)
     deadline = time.time() + 120
     while time.time() < deadline and len([p for p in query.recentProgress if p["numInputRows"] > 0]) < 2:
