@@ -23,6 +23,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +35,7 @@ from sprintlake.sources.workspace import written_table
 
 SEQUENCE_LENGTH = 4096
 END_ID = 1
-#: Characters of words whose ids a task remembers before it starts afresh.
+#: Characters of words whose ids a Python worker remembers before it starts afresh.
 REMEMBERED_CHARS = 12_000_000
 
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, task int, nth long"
@@ -73,6 +74,12 @@ class WordIds:
         return b"".join(map(self.known.__getitem__, words))
 
 
+@lru_cache(maxsize=1)
+def remembered_ids(tokenizer_json: str) -> WordIds:
+    """The ids known so far in this Python worker: the tasks it runs one after the other share them."""
+    return WordIds(tokenizer_json)
+
+
 def tokenized_pieces(docs: DataFrame, tokenizer_file: str, sequence_length: int = SEQUENCE_LENGTH, end_id: int = END_ID) -> DataFrame:
     """Pieces of at most ``sequence_length`` tokens, each with its number among its task's pieces of that length."""
     with open(tokenizer_file, encoding="utf-8") as f:
@@ -80,7 +87,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer_file: str, sequence_length: int
     end = np.array([end_id], "<u4").tobytes()
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, seen = WordIds(tokenizer_json), np.zeros(sequence_length + 1, np.int64)
+        words, seen = remembered_ids(tokenizer_json), np.zeros(sequence_length + 1, np.int64)
         task = TaskContext.get().partitionId()
         for batch in batches:
             rows = []
