@@ -10,7 +10,7 @@ final aggregate; group counts are tiny, so nothing downstream is large.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sprintlake.functions.numbers import MISSING_TOKEN, is_decimal, to_double
@@ -226,3 +226,34 @@ def feed_time_agreement(historical: DataFrame, yearly: DataFrame, tolerance: flo
         F.max("diff").alias("max_abs_diff"),
         F.avg((F.col("diff") < tolerance).cast("double")).alias("share_equal"),
     )
+
+
+def round_speed_effect(combined: DataFrame) -> DataFrame:
+    """Per position, how much of the spread in 40-yard times lies between draft rounds (one-way analysis of variance).
+
+    Rows without a time are left out; a NULL round is a round of its own. After
+    one aggregate per position and round everything works on those few rows.
+    ``share_explained`` is NULL if all times are equal; ``f_statistic`` is NULL
+    for a single round or if no round holds two different times.
+    """
+    t = F.col("40yd")
+    rounds = combined.filter(t.isNotNull()).groupBy("pos", "round").agg(
+        F.count(F.lit(1)).alias("n"), F.avg(t).alias("mean"), F.var_pop(t).alias("variance"), F.min(t).alias("least"), F.max(t).alias("most")
+    )
+    position = Window.partitionBy("pos")
+    overall = F.sum(F.col("n") * F.col("mean")).over(position) / F.sum("n").over(position)
+    sums = rounds.withColumn("overall", overall).groupBy("pos").agg(
+        F.sum("n").alias("timed"),
+        F.count(F.lit(1)).alias("rounds"),
+        F.sum(F.col("n") * F.pow(F.col("mean") - F.col("overall"), F.lit(2))).alias("between_ss"),
+        F.sum(F.col("n") * F.col("variance")).alias("within_ss"),
+        (F.min("least") < F.max("most")).alias("differ"),
+        F.max(F.col("least") < F.col("most")).alias("differ_within"),
+    )
+    between, within = F.col("between_ss"), F.col("within_ss")
+    f_statistic = (between / (F.col("rounds") - 1)) / (within / (F.col("timed") - F.col("rounds")))
+    return sums.select(
+        "pos", "timed", "rounds", "between_ss", "within_ss",
+        F.when(F.col("differ"), between / (between + within)).alias("share_explained"),
+        F.when((F.col("rounds") > 1) & F.col("differ_within"), f_statistic).alias("f_statistic"),
+    )

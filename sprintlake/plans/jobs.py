@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from sprintlake.functions.text import trim_ctl
 from sprintlake.operators.aggregate import row_count
 from sprintlake.operators.setops import union_all
-from sprintlake.plans import analysis, identity, landed, model, profiling, yearly
+from sprintlake.plans import analysis, athletes, identity, landed, model, profiling, uploads, yearly
 from sprintlake.plans.analysis import combine_feeds, round_position_summary, typed_feed
 from sprintlake.plans.cleaning import clean_historical, clean_yearly
 from sprintlake.plans.feeds import CATEGORICAL_HEADER, CLEANED_COLUMNS, CLEANED_HEADER, CLEANED_SCHEMA, read_table
@@ -163,6 +163,23 @@ def run_round_position_from_raw(spark: SparkSession, data_dir: str) -> DataFrame
     return widen_counts(spark.table(summary_table))
 
 
+def run_study_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole study in one run, from the historical feed and the latest upload of each yearly file.
+
+    Cleans both into CSV files, lays a table over each, stores their union,
+    appends its summary and exports both.
+    """
+    run = Run(spark, "study_refresh")
+    current = stored(uploads.current_snapshot(read_table(spark, data_dir, "yearly_uploads")), run.path("current_uploads"))
+    yearly_rows = yearly.union_of_inputs(spark, current, run.database, run.path("inputs"))
+    write_cleaned_historical(clean_historical(read_table(spark, data_dir, "draft_history")), run.path("clean_historical"))
+    write_cleaned_yearly(clean_yearly(yearly_rows), run.path("clean_yearly"))
+    hist, current_yearly = (cleaned_file_table(spark, run.table(name), run.path(name)) for name in ("clean_historical", "clean_yearly"))
+    store_combined(spark, union_all(hist, current_yearly), run.table("combined_data"))
+    summary = summarize_and_publish(spark, run.table("combined_data"), run.table("round_position_analysis"), run.path("export"))
+    return widen_counts(summary)
+
+
 def run_combined_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the typed union of both cleaned feeds as ``combined_data`` and export it."""
     run = Run(spark, "combined_feed")
@@ -392,6 +409,16 @@ def run_yearly_feed_assembly(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def run_yearly_current_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of each yearly file's latest upload."""
+    return uploads.current_snapshot(read_table(spark, data_dir, "yearly_uploads"))
+
+
+def run_yearly_upload_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Athlete rows added and removed by each repeated upload of a yearly file."""
+    return uploads.upload_changes(read_table(spark, data_dir, "yearly_uploads"))
+
+
 # Landed files.
 
 
@@ -435,6 +462,24 @@ def run_compact_feed_files(spark: SparkSession, data_dir: str, files: int = 1) -
     return compacted
 
 
+# Athletes compared with each other.
+
+
+def run_athletic_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Percentiles of every athlete's tests within the position, and their mean."""
+    return athletes.athletic_scores(_history(spark, data_dir))
+
+
+def run_similar_athletes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five most similar earlier athletes for everyone in the newest draft class."""
+    return athletes.similar_athletes(_history(spark, data_dir))
+
+
+def run_round_speed_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether 40-yard times differ between draft rounds by more than chance, per position."""
+    return analysis.round_speed_effect(_combined(spark, data_dir))
+
+
 # Identities and models.
 
 

@@ -2,8 +2,9 @@
 
 One multinomial logistic regression over eight outcomes (undrafted, rounds 1
 to 7) answers both questions: the probability of being drafted is one minus
-the probability of the undrafted outcome, and the predicted outcome is the
-round. Training is Spark ML: missing measurements are filled with the training
+the probability of the undrafted outcome, and the likeliest outcome is the
+prediction. As rounds are ordered, the median of their probabilities also tells
+in which round an athlete goes if drafted at all. Training is Spark ML: missing measurements are filled with the training
 rows' median (one distributed quantile-sketch aggregate; 0 for a column
 with no value at all) and flagged, each test is also compared with the
 median of the athlete's position, the position is one-hot encoded, and the
@@ -27,6 +28,7 @@ from pyspark.sql import functions as F
 from sprintlake.functions.draft import UNDRAFTED, draft_round_number, strip_id_suffix
 from sprintlake.functions.numbers import MISSING_TOKEN, to_double
 from sprintlake.functions.text import trim_ctl
+from sprintlake.sources.workspace import checkpointed
 
 # Test results used as features.
 FEATURES = (
@@ -164,13 +166,17 @@ def score_athletes(model: PipelineModel, frame: DataFrame) -> DataFrame:
     """Every row with its predicted outcome and probability of being drafted.
 
     Columns: player, position, year, split, actual, predicted, p_drafted,
-    where actual and predicted are ``Undrafted`` or the round as text.
+    round_if_drafted, where actual and predicted are ``Undrafted`` or the round
+    as text, and round_if_drafted is the round by which half of the probability
+    of being drafted is reached.
     """
 
     def label(c: str):
         return F.when(F.col(c) == 0, F.lit(UNDRAFTED)).otherwise(F.col(c).cast("int").cast("string"))
 
-    scored = model.transform(frame)
+    scored = model.transform(frame).withColumn("p", vector_to_array("probability"))
+    by_round = F.transform(F.sequence(F.lit(1), F.size("p") - 1), lambda r: F.aggregate(F.slice("p", 2, r), F.lit(0.0), lambda a, x: a + x))
+    half = (1.0 - F.get("p", F.lit(0))) / 2
     return scored.select(
         "player",
         "position",
@@ -178,13 +184,14 @@ def score_athletes(model: PipelineModel, frame: DataFrame) -> DataFrame:
         "split",
         label("outcome").alias("actual"),
         label("prediction").alias("predicted"),
-        (1.0 - vector_to_array("probability").getItem(0)).alias("p_drafted"),
+        (1.0 - F.get("p", F.lit(0))).alias("p_drafted"),
+        F.least(1 + F.size(F.filter(by_round, lambda upto: upto < half)), F.size("p") - 1).alias("round_if_drafted"),
     )
 
 
 def draft_outcome_scores(raw: DataFrame) -> DataFrame:
     """Fit on the training rows of the historical feed and score every row."""
-    frame = model_frame(raw)
+    frame = checkpointed(model_frame(raw))
     train = training_rows(frame)
     prepared = add_position_relative(fill_missing(frame, train), train)
     return score_athletes(fit_outcome_model(prepared), prepared)

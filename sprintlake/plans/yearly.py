@@ -34,6 +34,23 @@ def input_counts(raw_yearly: DataFrame) -> DataFrame:
     )
 
 
+def union_of_inputs(spark: SparkSession, raw_yearly: DataFrame, database: str, inputs_dir: str) -> DataFrame:
+    """Store each yearly input as an all-text table ``yearly_<combine year>`` and return the union of all.
+
+    All are written in one pass; a missing year gives ``yearly_unknown``.
+    """
+    fields = raw_yearly.select(*YEARLY_COLUMNS)
+    label = F.coalesce(F.col("combine_year").cast("string"), F.lit("unknown")).alias("input")
+    raw_yearly.select(*YEARLY_COLUMNS, label).write.partitionBy("input").parquet(inputs_dir)
+    inputs = [
+        spark.catalog.createTable(
+            table_name(database, f"yearly_{year}"), path=f"{inputs_dir}/input={year}", source="parquet", schema=fields.schema
+        )
+        for (year,) in raw_yearly.select(label).distinct().orderBy("input").collect()  # one row per year
+    ]
+    return union_many(inputs or [fields])
+
+
 def assemble(
     spark: SparkSession,
     raw_yearly: DataFrame,
@@ -45,8 +62,7 @@ def assemble(
 ) -> DataFrame:
     """Union the yearly inputs into one delimited file for the yearly cleaner.
 
-    1. Store each yearly input as an all-text table ``yearly_<combine year>``. All
-       are written in one pass; a missing year gives ``yearly_unknown``.
+    1. Store each yearly input as an all-text table ``yearly_<combine year>``.
     2. Store their union, the thirteen fields with no year column, as a table.
     3. Export the union as unquoted comma-delimited part files (NULL as
        ``\\N``); with ``mode='overwrite'`` an export directory the caller owns
@@ -56,16 +72,7 @@ def assemble(
     Returns the exported lines, computed from the stored union.
     """
     union = table_name(database, "yearly_union")
-    fields = raw_yearly.select(*YEARLY_COLUMNS)
-    label = F.coalesce(F.col("combine_year").cast("string"), F.lit("unknown")).alias("input")
-    raw_yearly.select(*YEARLY_COLUMNS, label).write.partitionBy("input").parquet(inputs_dir)
-    inputs = [
-        spark.catalog.createTable(
-            table_name(database, f"yearly_{year}"), path=f"{inputs_dir}/input={year}", source="parquet", schema=fields.schema
-        )
-        for (year,) in raw_yearly.select(label).distinct().orderBy("input").collect()  # one row per year
-    ]
-    create_table_as(union_many(inputs or [fields]), union)
+    create_table_as(union_of_inputs(spark, raw_yearly, database, inputs_dir), union)
     lines = export_directory(spark.table(union), export_dir, mode=mode)
     compact_parts(spark, export_dir, merged_dir, 1)
     return text_value(lines)

@@ -52,3 +52,13 @@ def test_beats_majority_baseline_on_feed(spark, data_root):
     baseline = max(result["drafted_rate"], 1 - result["drafted_rate"])
     assert result["rows"] > 1000
     assert result["accuracy"] > baseline + 0.05
+
+
+def test_round_is_nearer_than_the_median_round(spark, data_root):
+    raw = spark.read.parquet(os.path.join(data_root, "sf0.1", "draft_history.parquet"))
+    drafted = model.draft_outcome_scores(raw).filter(F.col("actual").between("1", "7")).withColumn("round", F.col("actual").cast("int"))
+    usual = drafted.filter("split = 'train'").agg(F.median("round")).first()[0]
+    held_out = drafted.filter("split = 'test'").agg(
+        F.avg(F.abs(F.col("round") - F.col("round_if_drafted"))).alias("error"), F.avg(F.abs(F.col("round") - usual)).alias("usual_error")
+    ).first()
+    assert held_out["error"] < held_out["usual_error"]
