@@ -29,10 +29,11 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, data_dir: st
 
 
 def drop_recurring_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Take out lines that an earlier document has; documents of which nothing else is left go."""
+    """Take out lines and passages that an earlier document has; documents of which nothing else is left go."""
     found = line_dedup.drop_recurring_lines(docs)
-    n_chars = F.when(F.col("n_dropped") > 0, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType).alias("n_chars")
-    stay = (F.col("n_dropped") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]")
+    changed = F.col("n_dropped") + F.col("n_cut") > 0
+    n_chars = F.when(changed, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType).alias("n_chars")
+    stay = ~changed | F.col("text").rlike(r"[^\x20\x09-\x0D]")
     return found.filter(stay).select(*[n_chars if c == "n_chars" else F.col(c) for c in docs.columns])
 
 
