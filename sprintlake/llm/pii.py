@@ -2,7 +2,7 @@
 
 E-mail addresses, network addresses, payment cards and phone numbers have fixed
 forms. A word can disclose one of them even when it is removed: a name that
-always stands near the same address. How much a word discloses is measured over
+only occurs in documents with the same address. How much a word discloses is measured over
 the whole corpus, as the information that it gives on the entity relative to
 all there is to know about it:
 
@@ -11,8 +11,11 @@ all there is to know about it:
 1 means that the word only occurs with the entity, 0 that it says nothing.
 Words beyond a limit are removed, too, in the documents that hold the entity.
 
-Equal surroundings of an entity count once, so copies of a document don't turn
-its words into evidence.
+A word counts as evidence if it stands near the entity in three different
+surroundings, or anywhere in documents with it, of which three differ around the
+entity or around the word. So copies of a document don't turn its words into
+evidence, nor do they hide them: how much a word gives away is worked out from
+numbers of documents alone.
 
 * A null text counts as empty. Repeated rows get the same result.
 * An empty table gives an empty result; other columns of the input are ignored, or kept as they are by ``sanitised``.
@@ -34,7 +37,9 @@ PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 
 #: Characters on either side of an entity that count as its surroundings.
 NEAR = 80
-#: In how many different surroundings of an entity a word must stand, and what share of it a word may disclose.
+#: Words on either side of a word that count as its surroundings.
+WORDS_NEAR = 5
+#: In how many different surroundings a word must occur with an entity, and what share of it a word may disclose.
 LEAST_SURROUNDINGS = 3
 MOST_DISCLOSED = 0.9
 
@@ -62,8 +67,21 @@ def known_forms(text: Column) -> Column:
     )
 
 
+def _all_words(text: Column) -> Column:
+    return F.filter(F.split(F.lower(text), _BETWEEN_WORDS), lambda w: F.length(w) >= _SHORTEST_WORD)
+
+
 def _words(text: Column) -> Column:
-    return F.array_distinct(F.filter(F.split(F.lower(text), _BETWEEN_WORDS), lambda w: F.length(w) >= _SHORTEST_WORD))
+    return F.array_distinct(_all_words(text))
+
+
+def _words_in_place(text: Column) -> Column:
+    """Each word with a hash of the words around it."""
+    def around(words: Column) -> Column:
+        near = lambda i: F.slice(words, F.greatest(i - WORDS_NEAR, F.lit(0)) + 1, 2 * WORDS_NEAR + 1)
+        return F.transform(words, lambda word, i: F.struct(word.alias("word"), F.xxhash64(near(i)).alias("around")))
+
+    return F.transform(F.array(_all_words(text)), around)[0]
 
 
 def _surroundings(text: Column, s: Column) -> Column:
@@ -80,19 +98,38 @@ def disclosing_words(docs: DataFrame) -> DataFrame:
     """``(doc_id, words)``: for documents with personal data, the words in them that disclose too much of it."""
     text = F.coalesce("text", F.lit(""))
     found = docs.select("doc_id", text.alias("text"), known_forms(text).alias("known")).filter(F.size("known") > 0)
-    entities = F.transform("known", lambda s: F.struct(s["found"].alias("entity"), _surroundings(F.col("text"), s).alias("near")))
-    entities = written_table(found.select("doc_id", F.explode(entities).alias("e")).select("doc_id", "e.entity", "e.near"), "pii")
+    near = F.transform("known", lambda s: F.struct(s["found"].alias("entity"), F.array_sort(_surroundings(F.col("text"), s)).alias("near")))
+    found = written_table(found.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text", near.alias("entities")), "pii")
+    entities = found.select("row", "doc_id", F.xxhash64("text").alias("text_hash"), F.explode("entities").alias("e")).select("*", "e.*").drop("e")
 
-    different = entities.select("entity", F.array_sort("near").alias("near")).distinct()
+    # Only entities that recur in different texts or surroundings can have evidence, and these are few.
+    often = entities.groupBy("entity").agg(
+        F.count_distinct("row").alias("holding"), F.count_distinct("text_hash").alias("texts"), F.count_distinct("near").alias("places"),
+    )
+    often = written_table(often.filter(F.greatest("texts", "places") >= LEAST_SURROUNDINGS).select("entity", "holding"), "pii")
+    held = entities.join(often, "entity").groupBy("row", "doc_id", "entity", "holding").agg(F.min(F.xxhash64("near")).alias("near"))
+    held = written_table(held, "pii")
+
+    different = entities.join(often, "entity", "left_semi").select("entity", "near").distinct()
     together = different.select("entity", F.explode("near").alias("word")).groupBy("entity", "word").agg(F.count(F.lit(1)).alias("together"))
-    together = written_table(together.filter(F.col("together") >= LEAST_SURROUNDINGS), "pii")
+    together = together.filter(F.col("together") >= LEAST_SURROUNDINGS)
+
     with_word = docs.select(F.explode(_words(F.col("text"))).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("documents"))
-    often = entities.groupBy("entity").agg(F.count_distinct("doc_id").alias("holding"))
-    known = -F.log(F.col("holding") / F.lit(max(2, docs.count())))
-    given = F.log(F.least(F.col("together") / F.col("documents"), F.lit(1.0))) + known
-    telling = together.join(with_word, "word").join(often, "entity").filter((known > 0) & (given > MOST_DISCLOSED * known))
+    words = found.join(held.select("row").distinct(), "row").select("row", F.explode(_words_in_place(F.col("text"))).alias("w")).select("row", "w.*")
+    words = words.groupBy("row", "word").agg(F.min("around").alias("around")).join(with_word, "word")
+
+    # A word in more documents than this can't disclose the entity, even if all that hold the entity have it.
+    total = F.lit(float(max(2, docs.count())))
+    most = F.col("holding") * F.pow(total / F.col("holding"), F.lit(1 - MOST_DISCLOSED))
+    both = held.join(words, "row").filter(F.col("documents") <= most).groupBy("entity", "word", "holding", "documents").agg(
+        F.count_distinct("row").alias("both"), F.count_distinct("near").alias("nears"), F.count_distinct("around").alias("arounds"),
+    )
+    evidence = F.col("together").isNotNull() | ((F.col("both") >= LEAST_SURROUNDINGS) & (F.greatest("nears", "arounds") >= LEAST_SURROUNDINGS))
+    known = -F.log(F.col("holding") / total)
+    given = F.log(F.col("both") / F.col("documents")) + known
+    telling = both.join(together, ["entity", "word"], "left").filter(evidence & (known > 0) & (given > MOST_DISCLOSED * known))
     telling = written_table(telling.select("entity", "word"), "pii")
-    return entities.select("doc_id", "entity").distinct().join(telling, "entity").groupBy("doc_id").agg(F.collect_set("word").alias("words"))
+    return held.select("doc_id", "entity").distinct().join(telling, "entity").groupBy("doc_id").agg(F.collect_set("word").alias("words"))
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:

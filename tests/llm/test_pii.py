@@ -58,3 +58,11 @@ def test_words_that_disclose_an_entity_are_removed_with_it(spark):
     assert rows[0]["text"] == "the first message from [TERM] arrived via [EMAIL] and was tsrif today"
     assert rows[70]["text"] == "one Copycat writes as [EMAIL] every day"
     assert all(rows[i]["text"] == texts[i] for i in (10, 84, 85)) and rows[0]["words"] == "kept" and rows[0]["known"] == texts[0]
+
+
+def test_copies_do_not_hide_disclosing_words(spark):
+    # Invented names and addresses; each of the four texts occurs 25 times.
+    with_name = [f"the {w} message from Zoltan arrived via z.k@example.org and was {w[::-1]} today" for w in ("first", "second", "third", "fourth")]
+    texts = [*with_name * 25, *[f"another message number {i} from the web arrived today" for i in range(2000)]]
+    rows = dict(sanitised(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect())
+    assert all(rows[i] == with_name[i % 4].replace("Zoltan", "[TERM]").replace("z.k@example.org", "[EMAIL]") for i in range(100))
