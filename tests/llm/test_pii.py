@@ -66,3 +66,11 @@ def test_copies_do_not_hide_disclosing_words(spark):
     texts = [*with_name * 25, *[f"another message number {i} from the web arrived today" for i in range(2000)]]
     rows = dict(sanitised(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect())
     assert all(rows[i] == with_name[i % 4].replace("Zoltan", "[TERM]").replace("z.k@example.org", "[EMAIL]") for i in range(100))
+
+
+def test_names_far_from_the_address_are_removed(spark):
+    # Invented letters with the name in the greeting and the address in the signature.
+    letters = [f"Dear Zoltan, {' '.join(f'about {w} today' for _ in range(20))}. Kind regards, z.k@example.org" for w in ("rain", "snow", "wind", "hail")]
+    others = [f"Dear reader, kind regards about rain, snow, wind and hail today, number {i}" for i in range(200)]
+    rows = dict(sanitised(spark.createDataFrame(list(enumerate([*letters, *others])), "doc_id long, text string")).collect())
+    assert all(rows[i] == letter.replace("Zoltan", "[TERM]").replace("z.k@example.org", "[EMAIL]") for i, letter in enumerate(letters))
