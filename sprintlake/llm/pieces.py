@@ -245,5 +245,5 @@ def piece_model_file() -> str:
 
 
 def run_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Encode all documents, decode them again and digest the result."""
-    return encode(spark.read.parquet(f"{data_dir}/documents.parquet"), piece_model_file(), with_ids=False)
+    """Encode all documents and tell whether decoding gives them back."""
+    return encode(spark.read.parquet(f"{data_dir}/documents.parquet"), piece_model_file())

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 import sentencepiece
 
-from sprintlake.llm.pieces import encode, piece_model_file
+from sprintlake.llm.pieces import encode, piece_model_file, run_pieces
 
 
 def _check(rows, texts):
@@ -28,3 +28,8 @@ def test_odd_texts(spark):
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts) if t is None or "▁" not in t], "doc_id long, text string").selectExpr("*", "1 as ids", "2 as same")
     _check(encode(docs, piece_model_file()).collect(), {i: t for i, t in enumerate(texts) if t is None or "▁" not in t})
     assert encode(docs.limit(0), piece_model_file()).collect() == []
+
+
+def test_the_encoding_itself_is_returned(spark, data_root):
+    texts = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet").select("doc_id", "text")
+    _check(run_pieces(spark, f"{data_root}/sf0.001").collect(), dict(texts.collect()))
