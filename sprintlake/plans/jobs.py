@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from sprintlake.functions.text import trim_ctl
 from sprintlake.operators.aggregate import row_count
 from sprintlake.operators.setops import union_all
-from sprintlake.plans import analysis, athletes, identity, landed, model, profiling, uploads, yearly
+from sprintlake.plans import (
+    analysis, athletes, identity, intervals, landed, model, profiling, spelling, standouts, test_ranking, uploads, yearly,
+)
 from sprintlake.plans.analysis import combine_feeds, round_position_summary, typed_feed
 from sprintlake.plans.cleaning import clean_historical, clean_yearly
 from sprintlake.plans.feeds import CATEGORICAL_HEADER, CLEANED_COLUMNS, CLEANED_HEADER, CLEANED_SCHEMA, read_table
@@ -480,6 +482,34 @@ def run_round_speed_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.round_speed_effect(_combined(spark, data_dir))
 
 
+def run_unbeaten_athletes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Athletes whom nobody of the position beats in all six tests together."""
+    return standouts.unbeaten_athletes(_history(spark, data_dir))
+
+
+def run_implausible_athletes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Athletes whose measurements hardly go together for the position."""
+    return standouts.implausible_athletes(_history(spark, data_dir))
+
+
+def run_misspelt_athletes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names that the two cleaned feeds probably spell differently."""
+    return spelling.misspelt_athletes(*_cleaned_feeds(spark, data_dir))
+
+
+def run_round_position_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confidence intervals of the mean and median time per round and position."""
+    return intervals.round_position_intervals(_combined(spark, data_dir))
+
+
+def run_draft_test_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the tested athletes of both raw feeds and rank the tests by how far they tell draft rounds apart."""
+    run = Run(spark, "draft_test_ranking")
+    current = uploads.current_snapshot(read_table(spark, data_dir, "yearly_uploads"))
+    create_table_as(test_ranking.tested_athletes(_history(spark, data_dir), current), run.table("tested_athletes"))
+    return test_ranking.draft_test_ranking(spark.table(run.table("tested_athletes")))
+
+
 # Identities and models.
 
 
