@@ -66,6 +66,9 @@ def close_texts(left: DataFrame, right: DataFrame, key: str, left_text: str, rig
     each text once for a key; nulls match nothing.
     """
     known = F.col(key).isNotNull()
+    # A text has a hundred entries or more, so even a small input is worth dealing out first.
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    left, right = left.repartition(tasks, left_text), right.repartition(tasks, right_text)
     a = left.filter(known).select(key, left_text, F.explode(_entries(F.col(left_text), False)).alias("entry"))
     b = right.filter(known).select(key, right_text, F.explode(_entries(F.col(right_text), True)).alias("entry"))
     edits = F.levenshtein(F.col(left_text), F.col(right_text), MOST_EDITS)

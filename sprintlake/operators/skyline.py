@@ -26,8 +26,6 @@ _AT_ONCE = 256
 def unbeaten(rows: np.ndarray, others: np.ndarray) -> np.ndarray:
     """Which rows are not beaten by any of the others; higher is better."""
     good = np.ones(len(rows), bool)
-    # The best on the whole beat most, so they come first and only what they leave is compared further.
-    others = others[np.argsort(-np.argsort(np.argsort(others, axis=0), axis=0).sum(axis=1), kind="stable")]
     for low in range(0, len(others), _AT_ONCE):
         left = np.flatnonzero(good)
         for part in np.array_split(left, len(left) // 4096 + 1):
@@ -36,6 +34,22 @@ def unbeaten(rows: np.ndarray, others: np.ndarray) -> np.ndarray:
     return good
 
 
+def unbeaten_among(rows: np.ndarray) -> np.ndarray:
+    """The places of the rows that no other row beats.
+
+    Whoever beats a row ranks higher on the whole. So rows are taken from the
+    highest on, and each is compared with those kept so far and its neighbours.
+    """
+    ranks = sum(np.unique(column, return_inverse=True)[1] for column in rows.T)
+    order = np.argsort(-ranks, kind="stable")
+    kept = np.zeros(0, np.int64)
+    for low in range(0, len(order), _AT_ONCE):
+        some = order[low : low + _AT_ONCE]
+        some = some[unbeaten(rows[some], rows[some])]
+        kept = np.r_[kept, some[unbeaten(rows[some], rows[kept])]]
+    return kept
+
+
 def skyline(points: DataFrame, group: str, measures: Sequence[str]) -> DataFrame:
     """The distinct points that no other point of their ``group`` beats, higher being better and NULL worst.
 
@@ -48,8 +62,7 @@ def skyline(points: DataFrame, group: str, measures: Sequence[str]) -> DataFrame
         return np.column_stack([np.nan_to_num(rows[m].to_numpy().astype(float), nan=-np.inf, posinf=np.inf) for m in measures])
 
     def of_block(rows: pa.Table) -> pa.Table:
-        values = matrix(rows)
-        return rows.select(columns).filter(pa.array(unbeaten(values, values)))
+        return rows.select(columns).take(pa.array(unbeaten_among(matrix(rows))))
 
     def dealt(rows: DataFrame) -> DataFrame:
         size = rows.groupBy(F.col(group).alias("_group")).agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("_blocks"))
