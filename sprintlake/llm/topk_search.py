@@ -16,6 +16,7 @@ blocks of queries and vectors are dealt out in pairs, so no task holds either
 side whole.
 
 * Vectors that are null or hold a null or non-finite component take no part; those of different dimensions don't meet.
+* Rows with the same id count as one, the one with the smallest vector, so a repeated row searches and is found once.
 * A query is not its own result. Equal scores: the smaller id first. With fewer than k candidates all are returned.
 * Products must fit in 64 bits: with the usual scale, components of up to about a million.
 * An empty table gives an empty result; other columns of the input are ignored.
@@ -47,8 +48,8 @@ def whole_vectors(vectors: DataFrame, scale: int = SCALE) -> DataFrame:
     numbers = F.transform("embedding", lambda x: x.cast("double"))
     usable = F.forall(numbers, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
     whole = F.transform(numbers, lambda x: F.floor(x * scale))
-    return vectors.select("vec_id", "embedding").filter(usable & (F.size("embedding") > 0)).select(
-        F.col("vec_id").cast("long"), whole.alias("coordinates")
+    return vectors.select("vec_id", "embedding").filter(usable & (F.size("embedding") > 0)).groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(
+        F.min(whole).alias("coordinates")
     ).withColumn("length", F.sqrt(F.aggregate("coordinates", F.lit(0.0), lambda a, x: a + x.cast("double") * x)))
 
 

@@ -43,3 +43,9 @@ def test_many_lengths_ties_and_unusable_vectors(spark, monkeypatch):
     found = {tuple(r) for r in top_k(vectors, F.col("vec_id") % 10 < 9, 4).collect()}
     assert found == _expected(rows, lambda i: i % 10 < 9, 4)
     assert top_k(vectors.limit(0), F.col("vec_id") == 0).collect() == []
+
+
+def test_repeated_rows_search_and_are_found_once(spark):
+    rows = [(i, [float(i), 1.0]) for i in range(8)]
+    vectors = spark.createDataFrame(rows + rows[:3] + rows[:1], "vec_id long, embedding array<double>")
+    assert sorted(tuple(r)[:3] for r in top_k(vectors, F.col("vec_id") == 0, 3).collect()) == [(0, 1, 1), (0, 2, 2), (0, 3, 3)]
