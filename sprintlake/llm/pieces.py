@@ -21,11 +21,13 @@ from __future__ import annotations
 
 import os
 import re
+import uuid
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
 SPACE = "▁"
@@ -205,22 +207,45 @@ class Encoder:
         return [data[a:b] for a, b in zip(cut[:-1].tolist(), cut[1:].tolist())]
 
 
-def piece_bytes(vocabulary: Vocabulary) -> dict[int, bytes]:
-    """What each piece stands for."""
-    return {i: t.replace(SPACE, " ").encode() for i, t in vocabulary.text.items()} | {i: bytes([b]) for b, i in vocabulary.bytes.items()}
+class Decoder:
+    """What the pieces of a vocabulary stand for, joined, so that many are looked up at once."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        pieces = {i: t.replace(SPACE, " ").encode() for i, t in vocabulary.text.items()} | {i: bytes([b]) for b, i in vocabulary.bytes.items()}
+        self.length = np.zeros(max(pieces) + 1, np.int64)
+        self.length[list(pieces)] = [len(p) for p in pieces.values()]
+        self.joined = np.frombuffer(b"".join(pieces[i] for i in sorted(pieces)), np.uint8)
+        self.start = np.cumsum(self.length) - self.length
+
+    def texts(self, encoded: list[bytes]) -> list[bytes]:
+        """The text of each sequence of ids in UTF-8."""
+        ids = np.frombuffer(b"".join(encoded), "<u4")
+        length = self.length[ids]
+        ends = np.cumsum(length)
+        data = self.joined[np.arange(ends[-1] if len(ends) else 0) + np.repeat(self.start[ids] - ends + length, length)].tobytes()
+        cut = np.r_[0, ends][np.cumsum([0] + [len(e) // 4 for e in encoded])].tolist()
+        # Each text begins with a space that encoding put there.
+        return [data[a + 1 : b] for a, b in zip(cut, cut[1:])]
+
+
+_remembered: dict[str, tuple[Encoder, Decoder]] = {}
 
 
-def decode(ids: bytes, pieces: dict[int, bytes]) -> str:
-    """The text of a sequence of ids."""
-    return b"".join(map(pieces.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")[1:]
+def remembered(key: str, vocabulary: Broadcast) -> tuple[Encoder, Decoder]:
+    """Encoder and decoder of this Python worker: the tasks it runs one after the other share what they learn."""
+    if key not in _remembered:
+        _remembered.clear()
+        _remembered[key] = Encoder(vocabulary.value), Decoder(vocabulary.value)
+    return _remembered[key]
 
 
 def encode(docs: DataFrame, model_file: str, with_ids: bool = True) -> DataFrame:
     """``(doc_id, n_pieces, ids_crc32, same)`` and, if asked for, ``ids``; ``same`` tells whether decoding gives the text back."""
     shared = docs.sparkSession.sparkContext.broadcast(Vocabulary(model_file))  # as large as the vocabulary
+    key = uuid.uuid4().hex
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, pieces = Encoder(shared.value), piece_bytes(shared.value)
+        encoder, decoder = remembered(key, shared)
         for batch in batches:
             for at in range(0, batch.num_rows, 1_000):
                 part = batch.slice(at, 1_000)
@@ -229,7 +254,7 @@ def encode(docs: DataFrame, model_file: str, with_ids: bool = True) -> DataFrame
                 columns = {
                     "doc_id": part["doc_id"], "n_pieces": pa.array([len(f) // 4 for f in found], pa.int64()),
                     "ids_crc32": pa.array(list(map(zlib.crc32, found)), pa.int64()),
-                    "same": pa.array([decode(f, pieces) == (t or "") for f, t in zip(found, texts)], pa.bool_()),
+                    "same": pa.array([d.decode("utf-8", "replace") == (t or "") for d, t in zip(decoder.texts(found), texts)], pa.bool_()),
                 }
                 if with_ids:
                     columns["ids"] = pa.array([np.frombuffer(f, "<i4") for f in found], pa.list_(pa.int32()))
