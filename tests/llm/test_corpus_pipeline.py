@@ -40,3 +40,12 @@ def test_empty_table(spark):
     for _, stage in corpus_pipeline.STAGES:
         docs = stage(spark, docs, "")
         assert docs.collect() == []
+
+
+def test_documents_without_an_id_and_other_columns_stay(spark):
+    texts = [_text(1), _text(3), _text(5), _text(7)]
+    docs = spark.createDataFrame([(i, t, "de", "made up", len(t)) for i, t in zip([1, None, None, 4], texts)], SCHEMA)
+    docs = docs.selectExpr("*", "7 as id", "8 as _id", "9 as lang_pred")
+    for _, stage in corpus_pipeline.STAGES[:4]:
+        docs = corpus_pipeline.written_table(stage(spark, docs, ""), "test")
+        assert sorted((r["text"], r["id"], r["_id"], r["lang_pred"]) for r in docs.collect()) == sorted((t, 7, 8, 9) for t in texts)
