@@ -17,15 +17,18 @@ from sprintlake.sources.workspace import written_table
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep documents whose language is recognised; texts without letters go. ``lang`` gets the language where it is null.
 
+    Documents without an id can't be told apart and stay.
     Without a single labelled document there is nothing to recognise, and every text that has a letter stays.
     """
     languages, model = language_id.train(docs)
     if not languages:
         return docs.filter(F.col("text").rlike(r"\p{L}"))
     found = language_id.identify(docs, languages, model).filter(F.col("lang_pred") != language_id.UNKNOWN)
-    found = written_table(found.select(F.col("doc_id").alias("_id"), "lang_pred").distinct(), "pipeline")
-    lang = F.coalesce("lang", "lang_pred").alias("lang")
-    return docs.join(found, F.col("doc_id") == F.col("_id")).select(*[lang if c == "lang" else F.col(c) for c in docs.columns])
+    found = written_table(found.select(F.col("doc_id").alias("id"), "lang_pred").distinct(), "pipeline")
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id")).join(found, "id")
+    lang = F.coalesce("row.lang", "lang_pred").alias("lang")
+    identified = rows.select(*[lang if c == "lang" else F.col("row")[c].alias(c) for c in docs.columns])
+    return identified.unionByName(docs.filter("doc_id is null"))
 
 
 def drop_recurring_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -38,9 +41,12 @@ def drop_recurring_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group that shares most of its five-word shingles."""
+    """Keep one document of each group that shares most of its five-word shingles, and all documents without an id.
+
+    Rows with the same id are one document and stay or go together.
+    """
     kept = near_dedup.near_duplicates(docs).filter("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns).unionByName(docs.filter("doc_id is null"))
 
 
 def remove_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
