@@ -14,13 +14,15 @@ from pyspark.sql import functions as F
 
 from sprintlake.functions.text import trim_ctl
 from sprintlake.operators.aggregate import row_count
+from sprintlake.operators.dependencies import column_dependencies
+from sprintlake.operators.reshape import trim_fields
 from sprintlake.operators.setops import union_all
 from sprintlake.plans import (
     analysis, athletes, identity, intervals, landed, model, profiling, spelling, standouts, test_ranking, uploads, yearly,
 )
 from sprintlake.plans.analysis import combine_feeds, round_position_summary, typed_feed
 from sprintlake.plans.cleaning import clean_historical, clean_yearly
-from sprintlake.plans.feeds import CATEGORICAL_HEADER, CLEANED_COLUMNS, CLEANED_HEADER, CLEANED_SCHEMA, read_table
+from sprintlake.plans.feeds import CATEGORICAL_HEADER, CLEANED_COLUMNS, CLEANED_HEADER, CLEANED_SCHEMA, HIST_COLUMNS, read_table
 from sprintlake.sources.files import export_directory, export_single_csv
 from sprintlake.sources.tables import create_table, create_table_as, external_table, insert_into, table_name
 from sprintlake.sources.workspace import new_database, new_run_dir, stored
@@ -528,6 +530,11 @@ def run_draft_outcome_model(spark: SparkSession, data_dir: str) -> DataFrame:
 # Checks of the feeds' consistency.
 
 
+def run_column_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which columns of the historical feed determine which others, exactly or almost."""
+    return column_dependencies(trim_fields(_history(spark, data_dir), HIST_COLUMNS))
+
+
 def run_feed_time_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per position, how far the two cleaned feeds' times disagree for players present in both."""
     return analysis.feed_time_agreement(*_cleaned_feeds(spark, data_dir))
