@@ -18,7 +18,8 @@ from sprintlake.operators.dependencies import column_dependencies
 from sprintlake.operators.reshape import trim_fields
 from sprintlake.operators.setops import union_all
 from sprintlake.plans import (
-    analysis, athletes, identity, intervals, landed, model, profiling, spelling, standouts, test_ranking, uploads, yearly,
+    analysis, athletes, identity, intervals, landed, model, profiling, spelling, standouts, test_ranking, unnamed_columns, uploads,
+    yearly,
 )
 from sprintlake.plans.analysis import combine_feeds, round_position_summary, typed_feed
 from sprintlake.plans.cleaning import clean_historical, clean_yearly
@@ -453,6 +454,11 @@ def run_clean_yearly_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned
 
 
+def run_unnamed_file_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which column is which in landed combine files, told from their values."""
+    return unnamed_columns.name_columns(_landed(spark, data_dir), _yearly(spark, data_dir))
+
+
 def run_feed_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Header, blank, short, long and well-formed line counts of every landed file."""
     return landed.feed_file_audit(_landed(spark, data_dir))
