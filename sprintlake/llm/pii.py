@@ -17,6 +17,7 @@ entity or around the word. So copies of a document don't turn its words into
 evidence, nor do they hide them: how much a word gives away is worked out from
 numbers of documents alone.
 
+* Words of fewer than four letters never count as disclosing, so short names stay.
 * A null text counts as empty. Repeated rows get the same result.
 * An empty table gives an empty result; other columns of the input are ignored, or kept as they are by ``sanitised``.
 """

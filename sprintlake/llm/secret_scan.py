@@ -1,7 +1,7 @@
 """Find secrets: by known forms, and by how random a string looks.
 
 Assignments to names such as ``token``, cloud access keys and long hex strings
-have fixed forms. Other long strings are judged by two character Markov
+have fixed forms. Other strings of 20 characters or more are judged by two character Markov
 models, one of random strings and one of ordinary words and identifiers: the
 logarithm of the ratio of their likelihoods must exceed a limit. Both are
 trained from labelled samples; by default those are the values that the fixed
