@@ -79,17 +79,18 @@ def scan_typed_cleaned(lines: DataFrame) -> DataFrame:
     )
 
 
-def clean_yearly_lines(lines: DataFrame) -> DataFrame:
+def clean_yearly_lines(lines: DataFrame, most_apart: str | None = None) -> DataFrame:
     """The yearly cleaner over landed combine files, each file bound by its own header.
 
     A data line is kept when it has more fields than the draft column's
     position, its trimmed position field is a skill position, and its
     trimmed time field is neither empty nor ``N/A``. Blank lines, short lines
     and repeated headers drop out this way. Player, position, time and round
-    are then parsed as the yearly cleaner does.
+    are then parsed as the yearly cleaner does. ``most_apart`` is how long
+    after each other a file's header and lines may arrive in a stream.
     """
     names = (YEARLY_PLAYER_FIELD, YEARLY_POS_FIELD, YEARLY_TIME_FIELD, YEARLY_DRAFT_FIELD)
-    bound = bind_by_header(normalize_lines(files_with_prefix(lines, COMBINE_FILE_PREFIX)), names)
+    bound = bind_by_header(normalize_lines(files_with_prefix(lines, COMBINE_FILE_PREFIX)), names, most_apart=most_apart)
     parts = F.col("parts")
     player, pos, time, draft = (field_at(parts, F.col(position_column(n))) for n in names)
     t = trim_ctl(time)

@@ -23,6 +23,7 @@ from sprintlake.functions.text import NULL_TOKEN, field, split_all, strip_bom, s
 FILE = "file_name"
 LINE_NO = "line_no"
 LINE = "line"
+ARRIVED = "arrived_at"
 TEXT = "text"
 
 
@@ -37,13 +38,14 @@ def files_with_prefix(lines: DataFrame, prefix: str) -> DataFrame:
     return lines.filter(F.col(FILE).startswith(prefix))
 
 
-def file_headers(normalized: DataFrame, sep: str = ",") -> DataFrame:
-    """One row per file: its header text and its header fields, trimmed."""
+def file_headers(normalized: DataFrame, sep: str = ",", *keep: str) -> DataFrame:
+    """One row per file: its header text and its header fields, trimmed, and the columns to ``keep``."""
     first = normalized.filter(F.col(LINE_NO) == 1)
     return first.select(
         F.col(FILE),
         F.col(TEXT).alias("header"),
         F.transform(split_all(TEXT, sep), lambda x: trim_ctl(x)).alias("header_fields"),
+        *keep,
     )
 
 
@@ -53,13 +55,23 @@ def header_position(header_fields: Column, name: str) -> Column:
     return F.when(pos > 0, pos - 1).cast("int")
 
 
-def bind_by_header(normalized: DataFrame, names: Sequence[str], sep: str = ",") -> DataFrame:
-    """Data lines (line 2 on) with ``parts`` (all fields) and ``at_<name>`` positions from the file's header."""
-    headers = file_headers(normalized, sep).select(
-        FILE, *[header_position(F.col("header_fields"), n).alias(position_column(n)) for n in names]
-    )
+def bind_by_header(normalized: DataFrame, names: Sequence[str], sep: str = ",", most_apart: str | None = None) -> DataFrame:
+    """Data lines (line 2 on) with ``parts`` (all fields) and ``at_<name>`` positions from the file's header.
+
+    With ``most_apart``, an interval such as ``1 day``, lines and header may
+    arrive that long after each other, in any order. A stream with a watermark
+    on ``arrived_at`` then keeps either no longer than it can still be needed.
+    """
+    positions = [header_position(F.col("header_fields"), n).alias(position_column(n)) for n in names]
     data = normalized.filter(F.col(LINE_NO) > 1).withColumn("parts", split_all(TEXT, sep))
-    return data.join(headers, FILE, "inner")
+    if most_apart is None:
+        return data.join(file_headers(normalized, sep).select(FILE, *positions), FILE, "inner")
+    headers = file_headers(normalized, sep, ARRIVED).select(
+        F.col(FILE).alias("_header_file"), F.col(ARRIVED).alias("_header_arrived"), *positions
+    )
+    span = F.expr(f"INTERVAL {most_apart}")
+    near = F.col(ARRIVED).between(F.col("_header_arrived") - span, F.col("_header_arrived") + span)
+    return data.join(headers, (F.col(FILE) == F.col("_header_file")) & near).drop("_header_file", "_header_arrived")
 
 
 def position_column(name: str) -> str:

@@ -13,7 +13,9 @@ is exactly-once across stops and restarts:
   whole (small) summary into its own ``batch_id=n`` folder, so replaying a
   batch rewrites the same rows and readers take the latest batch;
 * the per-file cleaner writes each batch to a folder named by its batch id,
-  replacing that folder, so a replayed batch replaces its own output.
+  replacing that folder, so a replayed batch replaces its own output;
+* the cleaner of files that land in parts joins lines and headers of
+  different batches, which wait for each other in the state store.
 
 Each function returns the started ``StreamingQuery``; use
 ``trigger="available_now"`` to process everything that has landed and stop.
@@ -28,7 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sprintlake.operators.aggregate import group_summary
 from sprintlake.plans.cleaning import clean_yearly
 from sprintlake.plans.landed import clean_yearly_lines
-from sprintlake.sources.lines import FILE, LINE, LINE_NO
+from sprintlake.sources.lines import ARRIVED, FILE, LINE, LINE_NO
 
 # Schema of landed yearly uploads: the thirteen text fields, the combine year and the upload time.
 YEARLY_UPLOAD_SCHEMA = (
@@ -40,6 +42,9 @@ YEARLY_UPLOAD_SCHEMA = (
 # Schema of landed combine files: a row for each line, numbered from 1 within its file.
 LANDED_LINE_SCHEMA = f"{FILE} string, {LINE_NO} bigint, {LINE} string"
 
+# Schema of combine files that land in parts: the same, and when the part with the line arrived.
+LANDED_PART_SCHEMA = f"{LANDED_LINE_SCHEMA}, {ARRIVED} timestamp"
+
 
 def _trigger(writer, trigger: str):
     if trigger == "available_now":
@@ -156,3 +161,27 @@ def start_file_clean(
 def read_file_clean_sink(spark: SparkSession, sink_dir: str) -> DataFrame:
     """Rows written by ``start_file_clean``, without the batch folder column."""
     return spark.read.parquet(sink_dir).drop("batch_id")
+
+
+def start_part_clean(
+    spark: SparkSession,
+    landing_dir: str,
+    sink_dir: str,
+    checkpoint_dir: str,
+    most_apart: str = "1 day",
+    trigger: str = "available_now",
+    files_per_batch: int = 1,
+) -> StreamingQuery:
+    """Clean combine files whose lines land in several parts, the header with any of them.
+
+    Each line is cleaned by its own file's header as soon as both are there.
+    Parts of a file may arrive up to ``most_apart`` after each other; that is
+    also how far a part may land out of order. A line or header that lands
+    again within this time counts once. Lines without a header by then give no
+    rows, and the state forgets them.
+    """
+    parts = spark.readStream.schema(LANDED_PART_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
+    lines = parts.option("recursiveFileLookup", "true").parquet(landing_dir).withWatermark(ARRIVED, most_apart)
+    cleaned = clean_yearly_lines(lines.dropDuplicatesWithinWatermark([FILE, LINE_NO]), most_apart)
+    writer = cleaned.writeStream.format("parquet").option("path", sink_dir).option("checkpointLocation", checkpoint_dir)
+    return _trigger(writer.outputMode("append"), trigger).start()

@@ -111,3 +111,34 @@ def test_file_stream_survives_stop_and_restart(spark, tmp_path):
     query.stop()
     yearly.start_file_clean(spark, landing, sink, ckpt, files_per_batch=2).awaitTermination()
     assert_same_rows(yearly.read_file_clean_sink(spark, sink).collect(), clean_yearly_lines(lines).collect())
+
+
+def test_lines_and_headers_that_arrive_apart(spark, tmp_path):
+    # Invented combine files in parts: headers first, last and never; one part lands twice.
+    def lines_of(k: int) -> list[str]:
+        return [",".join(HEADER)] + [f"Thrower {k}-{i},QB,S,,6-1,200,4.{40 + i},,,,,," for i in range(6)]
+
+    start = dt.datetime(2022, 3, 1)
+    parts = []
+    for k in range(4):
+        rows = [(f"combine_2022_{k}.csv", n + 1, line) for n, line in enumerate(lines_of(k))]
+        halves = [rows[:3], rows[3:]] if k % 2 else [rows[3:], rows[:3]]
+        parts += [(start + dt.timedelta(hours=5 * h + k), half) for h, half in enumerate(halves)]
+    parts.append((start + dt.timedelta(hours=10), parts[0][1]))
+    parts.append((start + dt.timedelta(hours=11), [("combine_2022_9.csv", 2, lines_of(9)[1])]))
+    parts = [[(*row, when) for row in rows] for when, rows in sorted(parts)]
+    landing, sink, ckpt = str(tmp_path / "landing"), str(tmp_path / "sink"), str(tmp_path / "ckpt")
+
+    def land(some, folder):
+        for k, rows in enumerate(some):
+            spark.createDataFrame(rows, yearly.LANDED_PART_SCHEMA).coalesce(1).write.parquet(f"{landing}/{folder}/{k}")
+
+    land(parts[:4], "early")  # the stream stops between lines and their headers
+    yearly.start_part_clean(spark, landing, sink, ckpt, files_per_batch=2).awaitTermination()
+    assert 0 < spark.read.parquet(sink).count() < 24
+    land(parts[4:], "late")
+    yearly.start_part_clean(spark, landing, sink, ckpt, files_per_batch=2).awaitTermination()
+    whole = spark.createDataFrame([row for rows in parts for row in rows], yearly.LANDED_PART_SCHEMA).dropDuplicates(["file_name", "line_no"])
+    actual = spark.read.parquet(sink).collect()
+    assert_same_rows(actual, clean_yearly_lines(whole).collect())
+    assert len(actual) == 24
