@@ -42,6 +42,8 @@ SKETCH_WORDS = 8
 #: Rows of a bucket, and shingles of a family, that one block holds.
 BUCKET_BLOCK = 2_000
 FAMILY_BLOCK = 1_000_000
+#: Bits that the bitmaps of one comparison may take; many short texts with many different shingles are compared by lists.
+BITMAP_BITS = 1 << 30
 #: Rows, and shingles, that a task compares at a time besides one pair of blocks.
 TASK_ROWS = 20_000
 TASK_SHINGLES = 1_000_000
@@ -168,6 +170,33 @@ def _alike_in_buckets(limit: int):
     return compare
 
 
+def _common_by_bitmaps(owner: np.ndarray, column: np.ndarray, members: int, width: int):
+    """How many shingles a member has in common with others, from a bitmap for each."""
+    ends = np.searchsorted(owner, np.arange(members + 1))
+    bits = np.zeros((members, -(-width // 64)), np.uint64)
+    for k in range(members):
+        row = np.zeros(64 * bits.shape[1], bool)
+        row[column[ends[k] : ends[k + 1]]] = True
+        bits[k] = np.packbits(row).view(np.uint64)
+    return lambda k, others: np.bitwise_count(bits[others] & bits[k]).sum(axis=1, dtype=np.int64)
+
+
+def _common_by_lists(owner: np.ndarray, column: np.ndarray, members: int, width: int):
+    """The same with earlier members, from the list of members that each shingle has."""
+    ends = np.searchsorted(owner, np.arange(members + 1))
+    order = np.argsort(column, kind="stable")
+    place = np.empty(len(order), np.int64)
+    place[order] = np.arange(len(order))
+    listed, first = owner[order], np.searchsorted(column[order], np.arange(width))[column]
+
+    def common(k: int, others: np.ndarray) -> np.ndarray:
+        own = slice(ends[k], ends[k + 1])
+        earlier = [listed[a:b] for a, b in zip(first[own], place[own])]
+        return np.bincount(np.concatenate([listed[:0], *earlier]), minlength=k)[others]
+
+    return common
+
+
 def _linked_in_families(percent: int):
     """Compares whole shingle sets within each family."""
 
@@ -180,20 +209,16 @@ def _linked_in_families(percent: int):
         for start, end in zip(starts[:-1], starts[1:]):
             members = order[start:end]
             size = np.array([len(sets[m]) for m in members])
-            values, column, times = np.unique(np.concatenate([sets[m] for m in members]), return_inverse=True, return_counts=True)
-            shared = np.cumsum(times > 1) - 1
-            width, at = -(-(int(shared[-1]) + 1) // 64) * 64, 0
-            bits = np.zeros((len(members), width // 64), np.uint64)
-            for k, n in enumerate(size):  # a bitmap of the shingles that some other member has too
-                own = column[at : at + n]
-                row = np.zeros(width, bool)
-                row[shared[own[times[own] > 1]]] = True
-                bits[k] = np.packbits(row).view(np.uint64)
-                at += n
+            _, column, times = np.unique(np.concatenate([sets[m] for m in members]), return_inverse=True, return_counts=True)
+            shared = times[column] > 1  # only shingles that some other member has too
+            owner, column = np.repeat(np.arange(len(members)), size)[shared], (np.cumsum(times > 1) - 1)[column[shared]]
+            width = int((times > 1).sum())
+            by = _common_by_bitmaps if len(members) * width <= BITMAP_BITS else _common_by_lists
+            common_with = by(owner, column, len(members), width)
             for k in range(1, len(members)):
                 b = item[members[k]]
                 others = np.flatnonzero(groups.root[item[members[:k]]] != groups.root[b])
-                common = np.bitwise_count(bits[others] & bits[k]).sum(axis=1, dtype=np.int64)
+                common = common_with(k, others)
                 near = others[100 * common >= percent * (size[others] + size[k] - common)]
                 groups.join(item[members[near]], np.full(len(near), b))
         return _links(ids, groups.root)

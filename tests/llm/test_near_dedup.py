@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from sprintlake.llm import near_dedup
@@ -52,7 +54,9 @@ def test_documents_match_brute_force(spark, data_root, size, words, percent):
     assert {tuple(r) for r in near_duplicates(docs, words, percent).collect()} == _expected(rows, words, percent)
 
 
-def test_odd_texts_and_large_groups_in_blocks(spark, monkeypatch):
+@pytest.mark.parametrize("bits", [0, near_dedup.BITMAP_BITS])
+def test_odd_texts_and_large_groups_in_blocks(spark, monkeypatch, bits):
+    monkeypatch.setattr(near_dedup, "BITMAP_BITS", bits)
     monkeypatch.setattr(near_dedup, "BUCKET_BLOCK", 20)
     monkeypatch.setattr(near_dedup, "FAMILY_BLOCK", 3000)
     texts = [None, "", " \n", "a", "A", "a b", "B a", "a\x0bb", "É b c", "é b c", "same " * 50_000, "same same same", *_copies(1, 150), *_copies(2, 60)]
@@ -64,6 +68,20 @@ def test_odd_texts_and_large_groups_in_blocks(spark, monkeypatch):
     assert near_duplicates(docs.limit(0)).collect() == []
 
 
+def test_memory_of_many_short_texts_with_many_shared_shingles():
+    # 20,000 sets of 25 shingles, each a little different from the one before it.
+    values = np.random.default_rng(4).integers(0, 1 << 63, 100_000, np.uint64)
+    sets = [np.sort(values[5 * k : 5 * k + 25]).tobytes() for k in range(19_990)] + [np.sort(values[:25]).tobytes()] * 10
+    same = np.zeros(len(sets), np.int64)
+    rows = pa.table({"family": same, "one": same, "two": same, "doc_id": np.arange(len(sets)), "shingles": pa.array(sets, pa.binary())})
+    tracemalloc.start()
+    links = near_dedup._linked_in_families(85)(rows)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 200e6
+    assert sorted(zip(links["b"].to_pylist(), links["a"].to_pylist())) == [(0, k) for k in range(19_990, 20_000)]
+
+
 def test_sketches_and_samples_bound_the_difference():
     sets = [shingle_set(t, 3) for t in _copies(3, 40)]
     samples = [min_hashes(s) for s in sets]
