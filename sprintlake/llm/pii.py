@@ -17,7 +17,8 @@ entity or around the word. So copies of a document don't turn its words into
 evidence, nor do they hide them: how much a word gives away is worked out from
 numbers of documents alone.
 
-* Words of fewer than four letters never count as disclosing, so short names stay.
+* Words of two or three letters count as disclosing only where they start with a capital or have no case; single letters never do.
+* In scripts without spaces, a name counts only where spaces or punctuation set it apart.
 * A null text counts as empty. Repeated rows get the same result.
 * An empty table gives an empty result; other columns of the input are ignored, or kept as they are by ``sanitised``.
 """
@@ -45,7 +46,7 @@ LEAST_SURROUNDINGS = 3
 MOST_DISCLOSED = 0.9
 
 _BETWEEN_WORDS = r"[^\p{L}\p{N}]+"
-_SHORTEST_WORD = 4
+_SHORT_NAME = r"^[\p{Lu}\p{Lt}\p{Lo}]"
 
 
 def _digits(s: Column) -> Column:
@@ -69,7 +70,9 @@ def known_forms(text: Column) -> Column:
 
 
 def _all_words(text: Column) -> Column:
-    return F.filter(F.split(F.lower(text), _BETWEEN_WORDS), lambda w: F.length(w) >= _SHORTEST_WORD)
+    """The words that can be names, in lower case."""
+    can_be_name = lambda w: (F.length(w) > 3) | ((F.length(w) > 1) & w.rlike(_SHORT_NAME))
+    return F.transform(F.filter(F.split(text, _BETWEEN_WORDS), can_be_name), F.lower)
 
 
 def _words(text: Column) -> Column:
@@ -115,14 +118,21 @@ def disclosing_words(docs: DataFrame) -> DataFrame:
     together = different.select("entity", F.explode("near").alias("word")).groupBy("entity", "word").agg(F.count(F.lit(1)).alias("together"))
     together = together.filter(F.col("together") >= LEAST_SURROUNDINGS)
 
-    with_word = docs.select(F.explode(_words(F.col("text"))).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("documents"))
-    words = found.join(held.select("row").distinct(), "row").select("row", F.explode(_words_in_place(F.col("text"))).alias("w")).select("row", "w.*")
-    words = words.groupBy("row", "word").agg(F.min("around").alias("around")).join(with_word, "word")
-
+    anywhere = F.array_distinct(F.filter(F.split(F.lower("text"), _BETWEEN_WORDS), lambda w: F.length(w) > 1))
+    with_word = docs.select(F.explode(anywhere).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("documents"))
     # A word in more documents than this can't disclose the entity, even if all that hold the entity have it.
     total = F.lit(float(max(2, docs.count())))
-    most = F.col("holding") * F.pow(total / F.col("holding"), F.lit(1 - MOST_DISCLOSED))
-    both = held.join(words, "row").filter(F.col("documents") <= most).groupBy("entity", "word", "holding", "documents").agg(
+    most = lambda holding: F.col(holding) * F.pow(total / F.col(holding), F.lit(1 - MOST_DISCLOSED))
+    holders = held.groupBy("row").agg(F.max("holding").alias("largest"))
+    words = found.join(holders, "row").select("row", "largest", F.explode(_words_in_place(F.col("text"))).alias("w")).select("row", "largest", "w.*")
+    words = words.groupBy("row", "word", "largest").agg(F.min("around").alias("around")).join(with_word, "word")
+    words = written_table(words.filter(F.col("documents") <= most("largest")).drop("largest"), "pii")
+
+    # Words in one or two documents need evidence near the entity, so they are not paired with every entity of these.
+    seldom = F.col("documents") < LEAST_SURROUNDINGS
+    beside = words.filter(seldom).join(together.select("entity", "word"), "word").join(held, ["entity", "row"])
+    pairs = held.join(words.filter(~seldom), "row").unionByName(beside)
+    both = pairs.filter(F.col("documents") <= most("holding")).groupBy("entity", "word", "holding", "documents").agg(
         F.count_distinct("row").alias("both"), F.count_distinct("near").alias("nears"), F.count_distinct("around").alias("arounds"),
     )
     evidence = F.col("together").isNotNull() | ((F.col("both") >= LEAST_SURROUNDINGS) & (F.greatest("nears", "arounds") >= LEAST_SURROUNDINGS))

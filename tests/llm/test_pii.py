@@ -74,3 +74,20 @@ def test_names_far_from_the_address_are_removed(spark):
     others = [f"Dear reader, kind regards about rain, snow, wind and hail today, number {i}" for i in range(200)]
     rows = dict(sanitised(spark.createDataFrame(list(enumerate([*letters, *others])), "doc_id long, text string")).collect())
     assert all(rows[i] == letter.replace("Zoltan", "[TERM]").replace("z.k@example.org", "[EMAIL]") for i, letter in enumerate(letters))
+
+
+def test_short_names_are_removed_and_short_words_stay(spark):
+    # Invented messages; "per" stands beside the address only, but is never written like a name.
+    with_names = [f"the {w} message from Kim and \u738b\u82b3 arrived per k.w@example.org and was {w[::-1]} today" for w in ("first", "second", "third", "fourth")]
+    others = [f"The message and another number {i} arrived from the web today and was read" for i in range(200)]
+    rows = dict(sanitised(spark.createDataFrame(list(enumerate([*with_names, *others])), "doc_id long, text string")).collect())
+    assert rows[0] == "the first message from [TERM] and [TERM] arrived per [EMAIL] and was tsrif today"
+    assert all(rows[i + 4] == text for i, text in enumerate(others))
+
+
+def test_log_of_many_recurring_addresses(spark):
+    # Three invented logs share 2,000 network addresses and have 4,000 words of their own each.
+    addresses = " ".join(f"10.{i // 250}.{i % 250}.7" for i in range(2_000))
+    logs = [f"{addresses} " + " ".join(f"{name}{i}" for i in range(4_000)) for name in ("north", "south", "west")]
+    docs = spark.createDataFrame([*enumerate(logs), (3, "another text")], "doc_id long, text string")
+    assert [len(r["known"]) for r in find_personal_data(docs).orderBy("doc_id").select("known").collect()] == [2_000] * 3 + [0]
