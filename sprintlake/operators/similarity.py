@@ -72,4 +72,5 @@ def close_texts(left: DataFrame, right: DataFrame, key: str, left_text: str, rig
     a = left.filter(known).select(key, left_text, F.explode(_entries(F.col(left_text), False)).alias("entry"))
     b = right.filter(known).select(key, right_text, F.explode(_entries(F.col(right_text), True)).alias("entry"))
     edits = F.levenshtein(F.col(left_text), F.col(right_text), MOST_EDITS)
-    return a.join(b, [key, "entry"]).select(key, left_text, right_text).distinct().withColumn("edits", edits).filter("edits >= 0")
+    # Spark takes the entries for as small as their texts, and would send them all to every task.
+    return a.join(b.hint("merge"), [key, "entry"]).select(key, left_text, right_text).distinct().withColumn("edits", edits).filter("edits >= 0")

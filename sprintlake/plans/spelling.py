@@ -26,9 +26,10 @@ def misspelt_athletes(historical: DataFrame, yearly: DataFrame) -> DataFrame:
     that they are one athlete.
     """
     hist, new = (written_table(_players(feed), "misspelt_athletes") for feed in (historical, yearly))
-    only_hist = hist.join(new, ["player", "pos"], "left_anti").select("pos", F.col("player").alias("hist_player"), F.col("times").alias("hist_times"))
-    only_new = new.join(hist, ["player", "pos"], "left_anti").select("pos", F.col("player").alias("yearly_player"), F.col("times").alias("yearly_times"))
+    # Names take far less room in a file than in memory, so both sides are dealt out by name, however small the files.
+    only_hist = hist.join(new.hint("merge"), ["player", "pos"], "left_anti").select("pos", F.col("player").alias("hist_player"), F.col("times").alias("hist_times"))
+    only_new = new.join(hist.hint("merge"), ["player", "pos"], "left_anti").select("pos", F.col("player").alias("yearly_player"), F.col("times").alias("yearly_times"))
     pairs = close_texts(only_hist, only_new, "pos", "hist_player", "yearly_player")
-    return pairs.join(only_hist, ["pos", "hist_player"]).join(only_new, ["pos", "yearly_player"]).select(
+    return pairs.join(only_hist.hint("merge"), ["pos", "hist_player"]).join(only_new.hint("merge"), ["pos", "yearly_player"]).select(
         "pos", "hist_player", "yearly_player", "edits", F.arrays_overlap("hist_times", "yearly_times").alias("same_time")
     )

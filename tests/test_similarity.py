@@ -53,3 +53,8 @@ def test_misspelt_athletes_of_the_feeds(spark, data_root):
             for (p, a), s in hist.items() for (q, b), t in new.items() if p == q and abs(len(a) - len(b)) < 3 and edits(a, b) <= 2
         ]
         assert sorted(map(tuple, jobs.run_misspelt_athletes(spark, folder).collect())) == sorted(expected)
+
+
+def test_names_are_never_sent_whole_to_every_task(spark, data_root, capsys):
+    jobs.run_misspelt_athletes(spark, os.path.join(data_root, "sf0.001")).explain()
+    assert "SortMergeJoin" in (plan := capsys.readouterr().out) and "Broadcast" not in plan
