@@ -64,11 +64,23 @@ def count_changes(uploads: DataFrame, replaced: DataFrame) -> DataFrame:
     return steps.groupBy("step.as_of", *_VALUE).agg(F.sum("step.n").alias("n"))
 
 
-def counts_over_time(changes: DataFrame, before: DataFrame, times: list) -> DataFrame:
-    """All counts as of each of the given times, from those before the first and the changes since."""
-    upto = F.filter(F.array(*[F.lit(t) for t in times]), lambda t: F.col("as_of").isNull() | (t >= F.col("as_of")))
-    steps = changes.unionByName(before.withColumn("as_of", F.lit(None)))
-    return steps.select(F.explode(upto).alias("as_of"), *_VALUE, "n").groupBy("as_of", *_VALUE).agg(F.sum("n").alias("n")).filter("n > 0")
+def counts_over_time(changes: DataFrame, before: DataFrame, times: DataFrame) -> DataFrame:
+    """All counts as of each ``as_of`` of ``times``, from those before the first and the changes since.
+
+    Each count holds from one change of it to the next, so a running sum of the
+    changes finds it, and it is then listed for the times in between.
+    """
+    asked = times.select("as_of", F.lit(True).alias("asked")).union(changes.select("as_of", F.lit(False)))
+    # One row for each upload time.
+    turns = asked.filter("as_of IS NOT NULL").groupBy("as_of").agg(F.max("asked").alias("asked")).withColumn("turn", F.row_number().over(Window.orderBy("as_of")))
+    end = turns.agg(F.coalesce(F.max("turn"), F.lit(0)) + 1).first()[0]
+    steps = changes.join(turns, "as_of").select("turn", *_VALUE, "n").union(before.select(F.lit(0), *_VALUE, "n"))
+    since = Window.partitionBy(*_VALUE).orderBy("turn")
+    held = steps.select(
+        F.greatest("turn", F.lit(1)).alias("first"), F.lead("turn", 1, end).over(since).alias("until"), *_VALUE, F.sum("n").over(since).alias("n")
+    ).filter("n > 0 AND until > first")
+    listed = held.select(F.explode(F.sequence("first", F.col("until") - 1)).alias("turn"), *_VALUE, "n")
+    return listed.join(F.broadcast(turns.filter("asked")), "turn").select("as_of", *_VALUE, "n")
 
 
 def start_summary_history(
@@ -93,11 +105,13 @@ def start_summary_history(
             replaced = again.join(latest, list(_UPLOAD)).select(*uploads.columns)
             counts = earlier("counts", batch_id)
             before = counts.filter(F.col("batch_id") == counts.agg(F.max("batch_id")).first()[0]).select(*_VALUE, "n")
-        times = sorted(t for (t,) in uploads.select("loaded_at").distinct().collect())  # one for each landed upload
-        counts = counts_over_time(count_changes(uploads, replaced), before, times).persist()
-        store(counts.filter(F.col("as_of") == times[-1]).select(*_VALUE, "n"), "counts")
+        times = uploads.select(F.col("loaded_at").alias("as_of"))
+        changes = count_changes(uploads, replaced).persist()
+        counts = counts_over_time(changes, before, times).persist()
+        store(counts.filter(F.col("as_of") == times.agg(F.max("as_of")).first()[0]).select(*_VALUE, "n"), "counts")
         store(summary_of_counts(counts, ["as_of", "round", "pos"]), "summary")
         counts.unpersist()
+        changes.unpersist()
 
     landed = spark.readStream.schema(NAMED_UPLOAD_SCHEMA).option("maxFilesPerTrigger", files_per_batch).option("recursiveFileLookup", "true")
     writer = landed.parquet(landing_dir).writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(publish)

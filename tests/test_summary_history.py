@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from sprintlake.operators.aggregate import group_summary
 from sprintlake.plans.cleaning import clean_yearly
 from sprintlake.plans.uploads import current_snapshot
-from sprintlake.streaming.history import NAMED_UPLOAD_SCHEMA, read_summary_history, start_summary_history
+from sprintlake.streaming.history import NAMED_UPLOAD_SCHEMA, counts_over_time, read_summary_history, start_summary_history
 from tests.conftest import assert_same_rows
 
 
@@ -51,3 +51,22 @@ def test_history_equals_a_fresh_summary_at_each_time(spark, tmp_path):
         current = clean_yearly(current_snapshot(everything.filter(F.col("loaded_at") <= F.lit(at))))
         expected += [(at, *r) for r in group_summary(current, ["round", "pos"], "40yd").collect()]
     assert_same_rows(found.collect(), expected)
+
+
+def test_counts_as_of_very_many_times(spark):
+    rng = random.Random(3)
+    times = [dt.datetime(2021, 1, 1) + dt.timedelta(hours=k) for k in range(2000)]
+    steps = {(rng.choice(times), "1", "QB", rng.choice([4.5, 4.6, None])): rng.choice([2, 1, -1]) for _ in range(300)}
+    before = {("1", "QB", 4.5): 5, ("1", "QB", None): 1, ("2", "WR", 4.4): 3}
+    schema = "round string, pos string, `40yd` double, n long"
+    found = counts_over_time(
+        spark.createDataFrame([(*k, n) for k, n in steps.items()], "as_of timestamp_ntz, " + schema),
+        spark.createDataFrame([(*k, n) for k, n in before.items()], schema),
+        spark.createDataFrame([(t,) for t in times], "as_of timestamp_ntz"),
+    )
+    expected, now = [], dict(before)
+    for t in times:
+        for value in [k[1:] for k in steps if k[0] == t]:
+            now[value] = now.get(value, 0) + steps[t, *value]
+        expected += [(t, *value, n) for value, n in now.items() if n > 0]
+    assert_same_rows(found.collect(), expected)
