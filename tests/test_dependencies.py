@@ -8,6 +8,7 @@ from itertools import combinations
 import pandas as pd
 import pytest
 
+from sprintlake.operators import dependencies
 from sprintlake.operators.dependencies import column_dependencies
 from sprintlake.plans import jobs
 
@@ -44,3 +45,9 @@ def test_small_tables(spark):
     found = column_dependencies(spark.createDataFrame(rows, "a int, b int, c string, d string, e int"))
     assert sorted(map(tuple, found.collect())) == [("", "c", 0), ("a", "b", 0), ("b", "a", 0)]
     assert column_dependencies(spark.createDataFrame([], "a int, b int")).collect() == []
+
+
+def test_large_tables_are_first_judged_by_some_groups(spark, monkeypatch):
+    monkeypatch.setattr(dependencies, "LARGE", 100)
+    rows = spark.range(4000).selectExpr("id % 1000 AS a", "id % 1000 % 7 AS b", "id AS c")
+    assert sorted(map(tuple, column_dependencies(rows).collect())) == [("a", "b", 0)]
