@@ -9,6 +9,7 @@ each block is checked against every block, so no task ever holds a whole group.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +30,10 @@ def unbeaten(rows: np.ndarray, others: np.ndarray) -> np.ndarray:
     for low in range(0, len(others), _AT_ONCE):
         left = np.flatnonzero(good)
         for part in np.array_split(left, len(left) // 4096 + 1):
-            a, b = rows[part][:, None], others[None, low : low + _AT_ONCE]
-            good[part] = ~((b >= a).all(axis=2) & (b > a).any(axis=2)).any(axis=1)
+            pairs = [(a[:, None], b[None]) for a, b in zip(rows[part].T, others[low : low + _AT_ONCE].T)]
+            # One measure after the other: NumPy is slow at summing up many short rows.
+            no_worse = reduce(np.logical_and, [b >= a for a, b in pairs])
+            good[part] = ~(no_worse & reduce(np.logical_or, [b > a for a, b in pairs])).any(axis=1)
     return good
 
 
