@@ -90,16 +90,16 @@ def export_single_csv(
 ) -> None:
     """Write one headed CSV file (the only part file in directory ``path``).
 
-    The upstream plan stays parallel: ``repartition(1)`` adds a shuffle
-    into the single writer task instead of pulling the scan into one task as
-    ``coalesce(1)`` would. ``mode='errorifexists'`` fails when the output
+    The one task that writes the file also reads ``df``, so pass stored rows:
+    as Parquet they are much smaller than they would be in a shuffle.
+    ``mode='errorifexists'`` fails when the output
     exists; ``'overwrite'`` replaces it. Values holding a comma are quoted,
     quotes inside them doubled; an empty text is written as ``""``, which
     tells it from a NULL.
     """
     out = df.toDF(*header)
     (
-        out.repartition(1)
+        out.coalesce(1)
         .write.mode(mode)
         .option("header", True)
         .option("nullValue", null_value)

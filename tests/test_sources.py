@@ -121,3 +121,13 @@ def test_compact_job_writes_k_files(spark, data_root):
     result = jobs.run_compact_feed_files(spark, os.path.join(data_root, "sf0.001"), files=2)
     assert result.select("file_no").distinct().count() == 2
     assert result.count() == spark.read.parquet(os.path.join(data_root, "sf0.001", "feed_lines.parquet")).count()
+
+
+def test_single_csv_is_written_without_a_shuffle(spark, tmp_path):
+    rows = str(tmp_path / "rows")
+    spark.range(100, numPartitions=4).selectExpr("id", "id % 3 AS third").write.parquet(rows)
+    stored, jobs_before = spark.read.parquet(rows), set(spark.sparkContext.statusTracker().getJobIdsForGroup(None))
+    export_single_csv(stored, str(tmp_path / "out"), ["Id", "Third"])
+    tracker = spark.sparkContext.statusTracker()
+    stages = [s for job in set(tracker.getJobIdsForGroup(None)) - jobs_before for s in tracker.getJobInfo(job).stageIds]
+    assert len(stages) == 1 and len(glob.glob(f"{tmp_path}/out/part-*")) == 1
