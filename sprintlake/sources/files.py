@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from sprintlake.functions.text import BYTE_ORDER_MARK, NULL_TOKEN, join_fields
 from sprintlake.operators.reshape import quoted
+from sprintlake.sources.workspace import checkpointed
 
 LINE_SEP = "\n"
 
@@ -125,6 +126,15 @@ def deal_out(sources: DataFrame, size: str, files: int) -> DataFrame:
     return sources.withColumn("file_no", F.when(backwards, files - 1 - place).otherwise(place).cast("int"))
 
 
+def in_one_part(rows: DataFrame, *order: str) -> DataFrame:
+    """``rows`` by ``order`` as a single partition, for a file that one task writes.
+
+    Ranges of rows are sorted by tasks of their own and stored, so the writer
+    reads one after the other and never holds the rows to sort them.
+    """
+    return checkpointed(rows.repartitionByRange(*order).sortWithinPartitions(*order)).coalesce(1)
+
+
 def compact_parts(spark: SparkSession, source: str, target: str, files: int = 1) -> None:
     """Concatenate the part files of ``source`` into ``files`` files under ``target``, byte for byte.
 
@@ -147,14 +157,10 @@ def compact_parts(spark: SparkSession, source: str, target: str, files: int = 1)
     )
     lines = lines.drop("size").join(deal_out(parts, "size", files), "part")
     opens = F.col("marked") & (F.struct("block", "at") == F.col("first"))
-    (
-        lines.withColumn("value", F.when(opens, F.concat(F.lit(BYTE_ORDER_MARK), "value")).otherwise(F.col("value")))
-        .repartitionById(files, F.col("file_no"))
-        .sortWithinPartitions("part", "block", "at")
-        .select("value")
-        .write.mode("errorifexists")
-        .text(target, lineSep=LINE_SEP)
-    )
+    lines = lines.withColumn("value", F.when(opens, F.concat(F.lit(BYTE_ORDER_MARK), "value")).otherwise(F.col("value")))
+    order = "part", "block", "at"
+    merged = in_one_part(lines, *order) if files == 1 else lines.repartitionById(files, F.col("file_no")).sortWithinPartitions(*order)
+    merged.select("value").write.mode("errorifexists").text(target, lineSep=LINE_SEP)
 
 
 def text_value(df: DataFrame) -> DataFrame:

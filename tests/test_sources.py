@@ -9,7 +9,7 @@ import pytest
 
 from sprintlake.plans import jobs, landed
 from sprintlake.plans.feeds import CLEANED_HEADER, CLEANED_SCHEMA
-from sprintlake.sources.files import compact_parts, export_directory, export_single_csv, scan_csv, scan_raw, scan_typed
+from sprintlake.sources.files import compact_parts, export_directory, export_single_csv, in_one_part, scan_csv, scan_raw, scan_typed
 from sprintlake.sources.tables import create_table, external_table, insert_into
 
 
@@ -131,3 +131,11 @@ def test_single_csv_is_written_without_a_shuffle(spark, tmp_path):
     tracker = spark.sparkContext.statusTracker()
     stages = [s for job in set(tracker.getJobIdsForGroup(None)) - jobs_before for s in tracker.getJobInfo(job).stageIds]
     assert len(stages) == 1 and len(glob.glob(f"{tmp_path}/out/part-*")) == 1
+
+
+def test_the_writer_of_one_file_need_not_sort(spark, capsys):
+    rows = spark.range(5000, numPartitions=7).selectExpr("5000 - id AS at", "id % 7 AS value")
+    found = in_one_part(rows, "at")
+    found.explain()
+    assert "Sort" not in capsys.readouterr().out
+    assert found.rdd.getNumPartitions() == 1 and [r["at"] for r in found.collect()] == list(range(1, 5001))
