@@ -28,7 +28,7 @@ from sprintlake.plans.feeds import (
     YEARLY_TIME_FIELD,
     YEARLY_TIME_MISSING,
 )
-from sprintlake.sources.files import deal_out
+from sprintlake.sources.files import deal_out, in_one_part
 from sprintlake.sources.lines import (
     FILE,
     LINE,
@@ -186,9 +186,14 @@ def write_compacted(compacted: DataFrame, path: str, files: int) -> None:
     """Write compacted lines as one text file per ``file_no`` folder, lines in ``line_index`` order.
 
     All lines of an output file are brought to one task (one writer per
-    file is inherent to a single file), sorted there, and written with
-    ``\\n`` endings so data carriage returns stay in the text.
+    file is inherent to a single file) and written with ``\\n`` endings so
+    data carriage returns stay in the text. Several files are each sorted by
+    their writer; the lines of a single one are in order before.
     """
+    if files == 1:
+        lines = in_one_part(compacted, "line_index").select(F.col(LINE).alias("value"))
+        lines.write.mode("errorifexists").text(f"{path}/file_no=0", lineSep="\n")
+        return
     (
         compacted.repartitionById(files, F.col("file_no"))
         .sortWithinPartitions("file_no", "line_index")
