@@ -142,12 +142,13 @@ def add_position_relative(frame: DataFrame, reference: DataFrame) -> DataFrame:
     """Add ``<feature>_vs_position``: the value minus the median of its position in ``reference``.
 
     The medians are one aggregate per position code (a few dozen rows),
-    joined back on the code; a missing value or an unseen position gives 0.
+    sent to all tasks, so that athletes stay where they are and a common
+    position doesn't fill one task; a missing value or an unseen position gives 0.
     """
     medians = reference.groupBy("position_code").agg(
         *[F.percentile_approx(c, 0.5, 1000).alias(f"{c}_position_median") for c in RELATIVE_FEATURES]
     )
-    joined = frame.join(medians, "position_code", "left")
+    joined = frame.join(F.broadcast(medians), "position_code", "left")
     return joined.select(
         *frame.columns,
         *[

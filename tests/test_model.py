@@ -62,3 +62,16 @@ def test_round_is_nearer_than_the_median_round(spark, data_root):
         F.avg(F.abs(F.col("round") - F.col("round_if_drafted"))).alias("error"), F.avg(F.abs(F.col("round") - usual)).alias("usual_error")
     ).first()
     assert held_out["error"] < held_out["usual_error"]
+
+
+def test_athletes_are_not_dealt_out_by_position(spark, capsys):
+    columns = ", ".join(f"cast(id as double) as {c}" for c in model.RELATIVE_FEATURES)
+    frame = spark.range(50).selectExpr("if(id % 5 = 0, null, 'QB') as position_code", *columns.split(", "))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = model.add_position_relative(frame, frame)
+        found.explain()
+        assert "BroadcastHashJoin" in capsys.readouterr().out and found.count() == 50
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
