@@ -52,6 +52,21 @@ def _trigger(writer, trigger: str):
     return writer.trigger(processingTime=trigger)
 
 
+def _start_with_state(spark: SparkSession, writer) -> StreamingQuery:
+    """Start a query that keeps state, in at most one partition for each core.
+
+    Each batch writes files for every partition of every state, however few
+    rows it has. A query takes the session's settings when it starts, and its
+    checkpoint keeps the number of partitions from then on.
+    """
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", min(int(usual), spark.sparkContext.defaultParallelism))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+
+
 def yearly_uploads(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
     """Stream of rows from Parquet uploads landing in ``landing_dir`` (subfolders included)."""
     return (
@@ -112,7 +127,7 @@ def start_yearly_round_position(
         .option("checkpointLocation", checkpoint_dir)
         .foreachBatch(publish)
     )
-    return _trigger(writer, trigger).start()
+    return _start_with_state(spark, _trigger(writer, trigger))
 
 
 def read_published_summary(spark: SparkSession, summary_dir: str) -> DataFrame:
@@ -184,4 +199,4 @@ def start_part_clean(
     lines = parts.option("recursiveFileLookup", "true").parquet(landing_dir).withWatermark(ARRIVED, most_apart)
     cleaned = clean_yearly_lines(lines.dropDuplicatesWithinWatermark([FILE, LINE_NO]), most_apart)
     writer = cleaned.writeStream.format("parquet").option("path", sink_dir).option("checkpointLocation", checkpoint_dir)
-    return _trigger(writer.outputMode("append"), trigger).start()
+    return _start_with_state(spark, _trigger(writer.outputMode("append"), trigger))

@@ -71,6 +71,20 @@ def test_summary_stream_matches_batch_summary(spark, tmp_path):
     assert_same_rows(yearly.read_published_summary(spark, summary).collect(), expected.collect())
 
 
+def test_state_has_at_most_one_partition_for_each_core(spark, tmp_path):
+    landing, usual = str(tmp_path / "landing"), spark.conf.get("spark.sql.shuffle.partitions")
+    _land(spark, landing, [_upload_rows(2020, 0, 5)])
+    cores = spark.sparkContext.defaultParallelism
+    spark.conf.set("spark.sql.shuffle.partitions", 3 * cores)
+    try:
+        query = yearly.start_yearly_round_position(spark, landing, str(tmp_path / "summary"), str(tmp_path / "ckpt"))
+        query.awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == str(3 * cores)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    assert [s["numShufflePartitions"] for s in query.lastProgress["stateOperators"]] == [cores]
+
+
 def test_file_stream_cleans_each_file_by_its_own_header(spark, tmp_path):
     # Invented files: one with a BOM, CRLF endings and a repeated header; one with reordered columns.
     files = {
