@@ -28,7 +28,7 @@ from sprintlake.functions.draft import draft_round_historical, draft_round_yearl
 from sprintlake.functions.numbers import to_double
 from sprintlake.functions.text import trim_ctl
 from sprintlake.operators import components
-from sprintlake.sources.workspace import checkpointed
+from sprintlake.sources.workspace import written_table
 
 # Draft classes that rows with one player id and name may span.
 CLASSES_PER_ID = 3
@@ -42,20 +42,19 @@ def normalize_name(c: Column | str) -> Column:
 
 
 def _records(
-    df: DataFrame, feed: str, player: Column, name: Column, pos: Column, year: Column, time: Column, rnd: Column, pid: Column
+    df: DataFrame, feed: str, player: Column, pos: Column, year: Column, time: Column, rnd: Column, pid: Column
 ) -> DataFrame:
     cols = df.select(
         F.lit(feed).alias("feed"),
         player.alias("player"),
         pos.alias("pos"),
         year.cast("int").alias("year"),
-        name.alias("name_key"),
         time.alias("time"),
         rnd.alias("round"),
         pid.alias("player_id"),
     )
     grouped = cols.groupBy(*cols.columns).agg(F.count(F.lit(1)).alias("rows"))
-    return grouped.withColumn(
+    return grouped.withColumn("name_key", normalize_name("player")).withColumn(
         "record_id",
         F.xxhash64("feed", "player", "pos", "year", "name_key", "time", "round", "player_id"),
     )
@@ -69,7 +68,6 @@ def identity_records(history: DataFrame, yearly: DataFrame, cleaned_hist: DataFr
         history,
         "historical_raw",
         strip_id_suffix("player"),
-        normalize_name(strip_id_suffix("player")),
         trim_ctl("position"),
         F.when(hist_year.rlike("^[0-9]+$"), hist_year),
         to_double("sprint_40yd"),
@@ -81,7 +79,6 @@ def identity_records(history: DataFrame, yearly: DataFrame, cleaned_hist: DataFr
         rows,
         "yearly_raw",
         trim_ctl("player"),
-        normalize_name("player"),
         trim_ctl("pos"),
         F.col("combine_year"),
         to_double("forty_yd"),
@@ -91,11 +88,11 @@ def identity_records(history: DataFrame, yearly: DataFrame, cleaned_hist: DataFr
     none_int = F.lit(None).cast("int")
     none_str = F.lit(None).cast("string")
     ch = _records(
-        cleaned_hist, "historical_cleaned", F.col("player"), normalize_name("player"), trim_ctl("pos"),
+        cleaned_hist, "historical_cleaned", F.col("player"), trim_ctl("pos"),
         none_int, to_double("forty_yd"), F.col("round"), none_str,
     )
     cy = _records(
-        cleaned_yearly, "yearly_cleaned", F.col("player"), normalize_name("player"), trim_ctl("pos"),
+        cleaned_yearly, "yearly_cleaned", F.col("player"), trim_ctl("pos"),
         none_int, to_double("forty_yd"), F.col("round"), none_str,
     )
     return hist.unionByName(year_feed).unionByName(ch).unionByName(cy)
@@ -103,22 +100,28 @@ def identity_records(history: DataFrame, yearly: DataFrame, cleaned_hist: DataFr
 
 def record_keys(records: DataFrame) -> DataFrame:
     """Edges ``(record_id, key)``: every key by which a raw record may be linked, as one hashed value."""
-    named = records.filter((F.col("name_key") != "") & F.col("year").isNotNull()).withColumn("pos", F.upper("pos"))
-    first = named.groupBy("player_id", "name_key").agg(F.min("year").alias("first_year"))
-    since_first = F.floor((F.col("year") - F.col("first_year")) / CLASSES_PER_ID)
-    by_id = named.join(first, ["player_id", "name_key"]).select(
-        "record_id", F.xxhash64(F.lit("id"), "player_id", "name_key", "first_year", since_first).alias("key")
+    # Names and ids are only compared, so their hashes are shuffled instead.
+    player_id = F.when(F.col("player_id").isNotNull(), F.xxhash64("player_id"))
+    named = records.filter((F.col("name_key") != "") & F.col("year").isNotNull()).select(
+        "record_id", "year", player_id.alias("player_id"),
+        F.when(player_id.isNotNull(), F.xxhash64("player_id", "name_key")).alias("person"),
+        F.when(F.col("pos").isNotNull(), F.xxhash64("name_key", F.upper("pos"), "year")).alias("class"),
     )
-    ids = named.groupBy("name_key", "pos", "year").agg((F.min("player_id") < F.max("player_id")).alias("several"))
+    known = named.filter(F.col("person").isNotNull()).select("record_id", "year", "person")
+    first = known.groupBy("person").agg(F.min("year").alias("first_year"))
+    since_first = F.floor((F.col("year") - F.col("first_year")) / CLASSES_PER_ID)
+    by_id = known.join(first, "person").select("record_id", F.xxhash64(F.lit("id"), "person", since_first).alias("key"))
+    ids = named.groupBy("class").agg((F.min("player_id") < F.max("player_id")).alias("several"))
     own_id = F.when(F.col("several"), F.col("player_id"))
-    by_class = named.join(ids, ["name_key", "pos", "year"]).select(
-        "record_id", F.xxhash64(F.lit("class"), "name_key", "pos", "year", own_id).alias("key")
+    by_class = named.select("record_id", "class", "player_id").join(ids, "class").select(
+        "record_id", F.xxhash64(F.lit("class"), "class", own_id).alias("key")
     )
-    return by_id.union(by_class).distinct()
+    return by_id.union(by_class)
 
 
 def connected_components(edges: DataFrame, records: DataFrame) -> DataFrame:
     """Smallest record id of each record's component: ``(record_id, identity)``. Isolated records keep their own id."""
+    edges = written_table(edges, "identity")
     first = edges.groupBy("key").agg(F.min("record_id").alias("first_id"))
     groups = components.connected_components(edges.join(first, "key"), "record_id", "first_id")
     found = records.select("record_id").join(groups, F.col("record_id") == F.col("node"), "left")
@@ -148,13 +151,12 @@ def resolve_identities(history: DataFrame, yearly: DataFrame, cleaned_hist: Data
     (identical input rows merged into the record), identity_records (records
     sharing the identity).
     """
-    records = checkpointed(identity_records(history, yearly, cleaned_hist, cleaned_yearly))
+    records = written_table(identity_records(history, yearly, cleaned_hist, cleaned_yearly), "identity")
     raw = records.filter(F.col("feed").endswith("_raw"))
-    labels = checkpointed(connected_components(record_keys(raw), raw))
-    labels = labels.union(link_cleaned(records, labels))
-    resolved = records.join(labels, "record_id")
-    sizes = resolved.groupBy("identity").agg(F.count(F.lit(1)).alias("identity_records"))
-    return resolved.join(sizes, "identity").select(
+    labels = written_table(connected_components(record_keys(raw), raw), "identity")
+    labels = written_table(labels.union(link_cleaned(records, labels)), "identity")
+    sizes = labels.groupBy("identity").agg(F.count(F.lit(1)).alias("identity_records"))
+    return records.join(labels.join(sizes, "identity"), "record_id").select(
         "identity", "feed", "player", "pos", "year", F.col("time").alias("40yd"), "round", "player_id", "rows",
         "identity_records",
     )
