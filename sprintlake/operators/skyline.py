unbeaten_athletes: drop beaten athletes before they are moved

Symptom: unbeaten_athletes shuffled 240 MB for 45 MB of input (1.9 million athletes), although only 37,633 of them are unbeaten.
Evidence: all athletes went through three shuffles to be compared in blocks and a fourth to be joined with the best results, and the input was parsed twice for that.
Fix: each task first drops the athletes that another one among the same 100,000 or so rows beats. What is left, 12 % here, is stored once and serves both the search and the join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 896 -> 502 s, shuffle 2.37 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.35 GB, longest task 23 -> 33 s, peak JVM execution memory of a task 268 -> 71 MB; at 6 GB of input CPU 4342 -> 2537 s, shuffle 16.59 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 2.47 -> 2.08 GB, longest task 42 -> 69 s, peak JVM execution memory of a task 436 -> 168 MB; with hot keys, at 1 GB of input CPU 928 -> 576 s, shuffle 2.37 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.35 GB, longest task 23 -> 37 s, peak JVM execution memory of a task 268 -> 71 MB.

@@ -8,7 +8,7 @@ each block is checked against every block, so no task ever holds a whole group.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
 import numpy as np
@@ -22,6 +22,8 @@ from sprintlake.sources.workspace import written_table
 #: Rows of a block, and rows compared at once.
 BLOCK = 20_000
 _AT_ONCE = 256
+#: Rows among which a task looks for beaten ones before any are moved.
+NEARBY = 100_000
 
 
 def unbeaten(rows: np.ndarray, others: np.ndarray) -> np.ndarray:
@@ -53,6 +55,40 @@ def unbeaten_among(rows: np.ndarray) -> np.ndarray:
     return kept
 
 
+def _matrix(rows: pa.Table, measures: Sequence[str]) -> np.ndarray:
+    return np.column_stack([np.nan_to_num(rows[m].to_numpy().astype(float), nan=-np.inf, posinf=np.inf) for m in measures])
+
+
+def _nearby(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The batches of a task, put together to tables of about ``NEARBY`` rows."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= NEARBY:
+            yield pa.Table.from_batches(held)
+            held = []
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def drop_beaten_nearby(rows: DataFrame, group: str, measures: Sequence[str]) -> DataFrame:
+    """The rows without those that a row of their ``group`` beats which the same task reads close by.
+
+    This moves no rows. It leaves all that nothing beats, repeated rows too, and
+    some others, so a search for unbeaten rows finds the same in what is left.
+    """
+    def left(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _nearby(batches):
+            values = _matrix(table, measures)
+            groups = table[group].combine_chunks().dictionary_encode("encode").indices.to_numpy()
+            order = np.argsort(groups, kind="stable")
+            members = np.split(order, np.flatnonzero(np.diff(groups[order])) + 1)
+            kept = np.concatenate([own[unbeaten_among(values[own])] for own in members])
+            yield from table.take(pa.array(np.sort(kept))).to_batches()
+
+    return rows.mapInArrow(left, rows.schema)
+
+
 def skyline(points: DataFrame, group: str, measures: Sequence[str]) -> DataFrame:
     """The distinct points that no other point of their ``group`` beats, higher being better and NULL worst.
 
@@ -61,11 +97,8 @@ def skyline(points: DataFrame, group: str, measures: Sequence[str]) -> DataFrame
     columns = [group, *measures]
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in points.select(*columns).schema)
 
-    def matrix(rows: pa.Table) -> np.ndarray:
-        return np.column_stack([np.nan_to_num(rows[m].to_numpy().astype(float), nan=-np.inf, posinf=np.inf) for m in measures])
-
     def of_block(rows: pa.Table) -> pa.Table:
-        return rows.select(columns).take(pa.array(unbeaten_among(matrix(rows))))
+        return rows.select(columns).take(pa.array(unbeaten_among(_matrix(rows, measures))))
 
     def dealt(rows: DataFrame) -> DataFrame:
         size = rows.groupBy(F.col(group).alias("_group")).agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("_blocks"))
@@ -79,6 +112,6 @@ def skyline(points: DataFrame, group: str, measures: Sequence[str]) -> DataFrame
 
     def of_meeting(rows: pa.Table) -> pa.Table:
         own = rows.filter(pc.equal(rows["_block"], rows["_with"]))
-        return own.select(columns).filter(pa.array(unbeaten(matrix(own), matrix(rows))))
+        return own.select(columns).filter(pa.array(unbeaten(_matrix(own, measures), _matrix(rows, measures))))
 
     return meetings.groupBy(group, "_with").applyInArrow(of_meeting, schema)

@@ -31,6 +31,28 @@ def test_skyline_over_many_blocks(spark, monkeypatch):
     assert sorted(map(tuple, found.collect()), key=str) == sorted(expected, key=str)
 
 
+def test_beaten_rows_are_dropped_where_they_are(spark, monkeypatch):
+    monkeypatch.setattr(skylines, "NEARBY", 1)
+    rows = [("a", "best", 2.0, 2.0), ("a", "beaten", 1.0, 2.0), ("a", "best", 2.0, 2.0), ("a", "other", None, 3.0), ("a", "worse", None, None)]
+    rows += [(None, "alone", None, None), (None, "alone", None, None), ("b", "zero", 0.0, 1.0), ("b", "minus zero", -0.0, 1.0)]
+    points = spark.createDataFrame(rows, "g string, name string, x double, y double").coalesce(1)
+    found = skylines.drop_beaten_nearby(points, "g", ["x", "y"])
+    assert [r["name"] for r in found.collect()] == ["best", "best", "other", "alone", "alone", "zero", "minus zero"]
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+    assert skylines.drop_beaten_nearby(points.limit(0), "g", ["x", "y"]).collect() == []
+
+
+def test_unbeaten_athletes_with_odd_results(spark, monkeypatch):
+    asked = []
+    monkeypatch.setattr(standouts, "skyline", lambda points, *a: asked.append(points.count()) or skylines.skyline(points, *a))
+    results = [("QB", "4.5", "30"), ("qb ", "4.50", "30"), ("QB", "4.6", "30"), ("QB", "NA", "31"), ("QB", None, ""), (None, None, None), (None, None, None), ("K", "9" * 400, "-0"), ("K", "NA", "0")]
+    rows = [{"player": f"P{i}", "position": p, "sprint_40yd": s, "broad_jump": j} for i, (p, s, j) in enumerate(results)]
+    raw = spark.createDataFrame([tuple(r.get(c, "NA") for c in HIST_COLUMNS) for r in rows], SCHEMA).coalesce(1)
+    found = {r["player"]: (r["position"], r["sprint_40yd"], r["broad_jump"]) for r in standouts.unbeaten_athletes(raw).collect()}
+    assert found == {"P0": ("QB", 4.5, 30.0), "P1": ("QB", 4.5, 30.0), "P3": ("QB", None, 31.0), "P5": (None, None, None), "P6": (None, None, None), "P7": ("K", np.inf, 0.0)}
+    assert asked == [len(found)]  # beaten athletes were dropped before the search
+
+
 def implausible(athletes):
     """``(position, player)`` to distance by the definition, for rows of position, player and measures."""
     normal, out = set(range(len(athletes))), {}
